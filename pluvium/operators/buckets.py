@@ -21,7 +21,11 @@ def city_readings(raw: DataFrame, cities: DataFrame) -> DataFrame:
     Columns: city_id, ts, value (NaN as NULL), lat, lon, station. Rows whose
     city matches nothing, or whose time does not parse, are dropped.
     """
-    rows = attach_city_id(distinct_raw(raw), cities, how="inner")
+    return typed_city_rows(attach_city_id(distinct_raw(raw), cities, how="inner"))
+
+
+def typed_city_rows(rows: DataFrame) -> DataFrame:
+    """Type raw rows that already carry city_id for bucketing; unparseable times are dropped."""
     return rows.select(
         "city_id",
         parse_iso_time("fechaobservacion").alias("ts"),
