@@ -65,9 +65,22 @@ def normalize_name_literal(text: str | None) -> str | None:
     return unicodedata.normalize("NFC", text.strip()).upper()
 
 
-@F.pandas_udf(T.StringType())
-def _normalize_names(names: pd.Series) -> pd.Series:
-    return names.map(normalize_name_literal, na_action="ignore")
+def _name_normalizer():
+    """The pandas UDF behind ``normalize_name``.
+
+    The function is built inside this factory so it is shipped to executors
+    by value and needs only the standard library and pandas there.
+    """
+
+    def normalize(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return names.map(lambda v: ud.normalize("NFC", v.strip()).upper(), na_action="ignore")
+
+    return F.pandas_udf(normalize, T.StringType())
+
+
+_normalize_names = _name_normalizer()
 
 
 def normalize_name(c: str | Column) -> Column:

@@ -8,26 +8,51 @@ from pyspark.sql import functions as F
 from pluvium.functions.calendar import hour_start, slot_start
 from pluvium.functions.parsing import parse_decimal, parse_iso_time
 from pluvium.operators.cities import attach_city_id
+from pluvium.schema import RAW_COLUMNS
 
 
 def distinct_raw(raw: DataFrame) -> DataFrame:
-    """Exact repeated rows (re-run appends) counted once."""
-    return raw.distinct()
+    """Exact repeated rows (re-run appends) counted once.
+
+    Repeats are rare and arrive late, so they seldom meet in one map task:
+    the rows are hash-partitioned on all columns first and de-duplicated after
+    the one shuffle, instead of building map-side hash tables that remove
+    almost nothing.
+    """
+    return raw.repartition(*raw.columns).distinct()
+
+
+def city_rows(raw: DataFrame, cities: DataFrame, every: str = "10 minutes") -> DataFrame:
+    """Distinct raw rows of known cities with their ``bucket``, co-located by (city_id, bucket).
+
+    The city lookup is a broadcast join; the one shuffle hash-partitions the
+    rows by (city_id, bucket), which also serves the exact de-duplication
+    (every repeat shares its city and bucket) and the bucket aggregation that
+    follows, so the whole cleaning step shuffles the raw rows once. Keys are
+    fine-grained, so a city holding a large share of the rows still spreads
+    over many tasks. Rows whose time does not parse are dropped.
+    """
+    rows = attach_city_id(raw.select(*RAW_COLUMNS), cities, how="inner")
+    rows = rows.select(
+        *RAW_COLUMNS, "city_id", slot_start(parse_iso_time("fechaobservacion"), every).alias("bucket")
+    )
+    return rows.repartition("city_id", "bucket").distinct()
 
 
 def city_readings(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Distinct raw rows matched to a city, typed for bucketing.
 
-    Columns: city_id, ts, value (NaN as NULL), lat, lon, station. Rows whose
-    city matches nothing, or whose time does not parse, are dropped.
+    Columns: city_id, bucket, ts, value (NaN as NULL), lat, lon, station.
+    Rows whose city matches nothing, or whose time does not parse, are dropped.
     """
-    return typed_city_rows(attach_city_id(distinct_raw(raw), cities, how="inner"))
+    return typed_city_rows(city_rows(raw, cities))
 
 
 def typed_city_rows(rows: DataFrame) -> DataFrame:
-    """Type raw rows that already carry city_id for bucketing; unparseable times are dropped."""
+    """Type raw rows that carry city_id and bucket; unparseable times are dropped."""
     return rows.select(
         "city_id",
+        "bucket",
         parse_iso_time("fechaobservacion").alias("ts"),
         parse_decimal("valorobservado", nan_as_null=True).alias("value"),
         parse_decimal("latitud", nan_as_null=True).alias("lat"),
@@ -36,20 +61,20 @@ def typed_city_rows(rows: DataFrame) -> DataFrame:
     ).where(F.col("ts").isNotNull())
 
 
-def bucket_city_readings(rows: DataFrame, every: str = "10 minutes") -> DataFrame:
+def bucket_city_readings(rows: DataFrame) -> DataFrame:
     """Per city and bucket: rain summed over all the city's stations.
 
-    Buckets are [start, start + every) labelled by start. The coordinates are
-    those of the bucket's earliest reading having both, ties by smallest
-    station code. Buckets whose sum or coordinates are NULL are left out.
-    Input: ``city_readings`` columns. Output: city_id, fecha_observacion,
-    precipitacion, latitud, longitud.
+    Buckets are [start, start + 10 minutes) labelled by start. The
+    coordinates are those of the bucket's earliest reading having both, ties
+    by smallest station code. Buckets whose sum or coordinates are NULL are
+    left out. Input: ``typed_city_rows`` columns. Output: city_id,
+    fecha_observacion, precipitacion, latitud, longitud.
     """
     with_coords = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     first_fix = F.min(
         F.when(with_coords, F.struct(F.col("ts"), F.col("station"), F.col("lat"), F.col("lon")))
     )
-    agg = rows.groupBy("city_id", slot_start("ts", every).alias("fecha_observacion")).agg(
+    agg = rows.groupBy("city_id", "bucket").agg(
         F.sum("value").alias("precipitacion"),
         first_fix.alias("fix"),
     )
@@ -57,7 +82,7 @@ def bucket_city_readings(rows: DataFrame, every: str = "10 minutes") -> DataFram
         F.col("precipitacion").isNotNull() & F.col("fix").isNotNull()
     ).select(
         "city_id",
-        "fecha_observacion",
+        F.col("bucket").alias("fecha_observacion"),
         "precipitacion",
         F.col("fix.lat").alias("latitud"),
         F.col("fix.lon").alias("longitud"),
@@ -74,14 +99,16 @@ def station_buckets(raw: DataFrame, every: str = "10 minutes") -> DataFrame:
 
     Exact repeats count once; rows whose time does not parse are dropped;
     'NaN' and other bad text are not values. precipitacion is NULL when no
-    reading in the bucket has a value.
+    reading in the bucket has a value. One shuffle by (station, bucket)
+    serves both the de-duplication and the aggregation.
     """
-    rows = distinct_raw(raw).select(
-        "codigoestacion",
-        parse_iso_time("fechaobservacion").alias("ts"),
+    rows = raw.select(*RAW_COLUMNS, slot_start(parse_iso_time("fechaobservacion"), every).alias("bucket_start"))
+    rows = rows.repartition("codigoestacion", "bucket_start").distinct()
+    typed = rows.select(
+        "codigoestacion", "bucket_start",
         parse_decimal("valorobservado", nan_as_null=True).alias("value"),
-    ).where(F.col("ts").isNotNull())
-    return rows.groupBy("codigoestacion", slot_start("ts", every).alias("bucket_start")).agg(
+    )
+    return typed.groupBy("codigoestacion", "bucket_start").agg(
         F.count("value").alias("readings"),
         F.sum("value").alias("precipitacion"),
     )

@@ -24,6 +24,16 @@ def hourly_features(spark: SparkSession, root: str) -> DataFrame:
     return ops.hourly_features(enriched_series(spark, root))
 
 
+def hourly_table(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly feature table, materialised once in the checkpoint folder.
+
+    It feeds the scaler fit, the scaled table, the exports and the windows;
+    checkpointing it keeps those from recomputing the enrichment and cuts the
+    lineage, so a lost executor never replays the whole pipeline.
+    """
+    return hourly_features(spark, root).checkpoint(eager=True)
+
+
 def training_stats(hourly: DataFrame, cutoff=settings.TRAIN_CUTOFF) -> DataFrame:
     """Scaler statistics of the eighteen scaled columns over training rows only."""
     return ops.fit_scaler(hourly.where(F.col("hour") < F.lit(cutoff)), SCALED_FEATURES)
@@ -57,7 +67,7 @@ def training_features(spark: SparkSession, root: str, out: str | None = None,
     statistics come from training rows only, so validation rows never change
     them.
     """
-    hourly = hourly_features(spark, root)
+    hourly = hourly_table(spark, root)
     stats = training_stats(hourly, cutoff)
     save_scaler(stats, out or fresh_dir(spark, "scaler"))
     return scaled_training_table(hourly, stats, cutoff)
@@ -79,7 +89,7 @@ def holdout_features(spark: SparkSession, root: str, scaler_path: str | None = N
     refitted on hold-out rows. A per-month report of rows and columns is
     written beside the scaler.
     """
-    hourly = hourly_features(spark, root)
+    hourly = hourly_table(spark, root)
     if scaler_path is None:
         scaler_path = fresh_dir(spark, "scaler")
         save_scaler(training_stats(hourly), scaler_path)
@@ -151,7 +161,7 @@ def write_training_splits(spark: SparkSession, root: str, out: str | None = None
     source rows; the job fails when any differs. Returns name, rows, columns.
     """
     base = out or fresh_dir(spark, "splits")
-    hourly = hourly_features(spark, root).cache()
+    hourly = hourly_table(spark, root)
     stats = training_stats(hourly)
     table = scaled_training_table(hourly, stats)
     ordinals = ops.row_ordinals(hourly.select("city_id", "hour")).select("city_id", "hour", "ordinal")

@@ -76,7 +76,7 @@ class ReadingStore:
         days = [r["day"] for r in touched.select("day").distinct().collect()]
         stored = read_batches(self.spark, self.path).where(F.col("day").isin(days))
         rows = stored.join(touched.select("city_id", "bucket"), ["city_id", "bucket"], "left_semi")
-        distinct = rows.select(*RAW_COLUMNS, "city_id").distinct()
+        distinct = rows.select(*RAW_COLUMNS, "city_id", "bucket").repartition("city_id", "bucket").distinct()
         typed = buckets.typed_city_rows(distinct)
         return buckets.bucket_city_readings(typed)
 
