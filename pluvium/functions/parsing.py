@@ -14,24 +14,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A decimal number: optional sign, digits, optional point with fraction
-# digits, optional exponent, with white space around it allowed.
-DECIMAL_PATTERN = r"^\s*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*$"
-NAN_PATTERN = r"^\s*[nN][aA][nN]\s*$"
-# An ISO date-time without zone: date, 'T' or space, hours and minutes,
-# optional seconds and fraction.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
+# A decimal number (optional sign, digits, optional point with fraction
+# digits, optional exponent) or NaN in any letter case, with white space
+# around it allowed. One pattern, so each value is matched once.
+NUMBER_PATTERN = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[nN][aA][nN])\s*$"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _number_text(c: Column) -> Column:
+    """The trimmed text when ``c`` is a decimal number or NaN, else the empty string."""
+    return F.regexp_extract(c, NUMBER_PATTERN, 1)
+
+
 def decimal_text(c: str | Column) -> Column:
-    """The trimmed number text when ``c`` is a decimal number, else NULL."""
-    c = _col(c)
-    txt = F.regexp_extract(c, DECIMAL_PATTERN, 1)
-    return F.when(c.isNotNull() & (txt != ""), txt)
+    """The trimmed number text when ``c`` is a decimal number, else NULL (NaN is not a number)."""
+    txt = _number_text(_col(c))
+    return F.when((txt != "") & (F.lower(txt) != "nan"), txt)
 
 
 def parse_decimal(c: str | Column, nan_as_null: bool = False) -> Column:
@@ -40,22 +41,33 @@ def parse_decimal(c: str | Column, nan_as_null: bool = False) -> Column:
     Valid decimal text (sign, digits, optional fraction and exponent, white
     space around ignored) gives its value; 'NaN' in any letter case gives NaN,
     or NULL when ``nan_as_null``; anything else, including comma decimals,
-    several points and empty text, gives NULL.
+    several points and empty text, gives NULL. The text is matched by one
+    regular expression; Spark evaluates the shared match once per row.
     """
-    c = _col(c)
-    number = decimal_text(c).try_cast("double")
+    txt = _number_text(_col(c))
+    is_nan = F.lower(txt) == "nan"
+    number = F.when((txt != "") & ~is_nan, txt.try_cast("double"))
     if nan_as_null:
         return number
-    return F.when(F.regexp_like(c, F.lit(NAN_PATTERN)), F.lit(float("nan"))).otherwise(number)
+    return F.when(is_nan, F.lit(float("nan"))).otherwise(number)
 
 
 def parse_iso_time(c: str | Column) -> Column:
     """Read ISO date-time text such as 2024-03-05T14:20:00.000 as timestamp_ntz.
 
-    Text that is not such a value gives NULL.
+    The text must have the date-time shape (date, 'T' or space, hours and
+    minutes); the cast then validates every field and rejects zones. Text
+    that is not such a value gives NULL. Fixed-position checks cost far less
+    than a regular expression on every row.
     """
     c = _col(c)
-    return F.when(F.regexp_like(c, F.lit(ISO_TIME_PATTERN)), c.try_cast("timestamp_ntz"))
+    shaped = (
+        (F.substring(c, 5, 1) == "-")
+        & (F.substring(c, 8, 1) == "-")
+        & F.substring(c, 11, 1).isin("T", " ")
+        & (F.substring(c, 14, 1) == ":")
+    )
+    return F.when(shaped, c.try_cast("timestamp_ntz"))
 
 
 def normalize_name_literal(text: str | None) -> str | None:
