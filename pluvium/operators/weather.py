@@ -27,8 +27,13 @@ def dedup_weather(weather: DataFrame, key: str = "city_id", ts: str = "time",
     NULL equals NULL and NaN equals NaN; time is not compared. Exact repeated
     rows collapse, and so does a later hour whose values all equal an earlier
     hour's.
+
+    The rows are hash-partitioned by city once; this de-duplication, the
+    per-time merge and the per-city windows of ``interpolate`` then all run on
+    that partitioning without another shuffle. A city's weather holds at most
+    one row per hour of its span plus repeats, which bounds every task.
     """
-    out = weather.groupBy(key, *measures).agg(F.min(ts).alias(ts))
+    out = weather.repartition(key).groupBy(key, *measures).agg(F.min(ts).alias(ts))
     return out.select(key, ts, *measures)
 
 
