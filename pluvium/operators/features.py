@@ -62,30 +62,32 @@ def fit_scaler(df: DataFrame, cols: list[str]) -> DataFrame:
     return long.select("measure", "n", "mean", "std", scale.alias("scale"))
 
 
-def _wide_stats(stats: DataFrame, cols: list[str]) -> DataFrame:
-    """One row holding mean and scale of each column, for a broadcast cross join."""
-    aggs = []
-    for c in cols:
-        hit = F.col("measure") == F.lit(c)
-        aggs += [
-            F.max(F.when(hit, F.col("mean"))).alias(f"__{c}_mean"),
-            F.max(F.when(hit, F.col("scale"))).alias(f"__{c}_scale"),
-        ]
-    return stats.agg(*aggs)
+def scaler_values(stats: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and scale of each column from a statistics frame (one small row per column)."""
+    rows = stats.where(F.col("measure").isin(cols)).select("measure", "mean", "scale").collect()
+    found = {r["measure"]: (r["mean"], r["scale"]) for r in rows}
+    missing = [c for c in cols if c not in found]
+    if missing:
+        raise ValueError(f"no scaler statistics for: {', '.join(missing)}")
+    return found
 
 
 def apply_scaler(df: DataFrame, stats: DataFrame, cols: list[str]) -> DataFrame:
     """Replace each column by (x - mean) / scale; NULL or NaN x gives NULL.
 
-    The statistics are one row, so the cross join is a broadcast of a row of
-    known size and every data row stays where it is.
+    The statistics are a handful of numbers, so they are read once and
+    written into the expressions as constants: every data row is scaled where
+    it is, with no join.
     """
-    wide = F.broadcast(_wide_stats(stats, cols))
-    joined = df.crossJoin(wide)
-    replaced: dict[str, Column] = {
-        c: ((known(c) - F.col(f"__{c}_mean")) / F.col(f"__{c}_scale")).cast("double") for c in cols
-    }
-    return joined.select(*[replaced.get(c, F.col(c)).alias(c) for c in df.columns])
+    values = scaler_values(stats, cols)
+    replaced: dict[str, Column] = {}
+    for c in cols:
+        mean, scale = values[c]
+        if mean is None or scale is None:
+            replaced[c] = F.lit(None).cast("double")
+        else:
+            replaced[c] = ((known(c) - F.lit(float(mean))) / F.lit(float(scale))).cast("double")
+    return df.select(*[replaced.get(c, F.col(c)).alias(c) for c in df.columns])
 
 
 def complete_rows(df: DataFrame) -> DataFrame:
@@ -103,17 +105,39 @@ def with_period(df: DataFrame, ts: str = "hour") -> DataFrame:
     return df.withColumn("period", period_label(ts))
 
 
+def key_offsets(counts: DataFrame, key: str, n: str) -> DataFrame:
+    """Start offset of each key in key order: the sum of ``n`` over all smaller keys.
+
+    A distributed prefix sum: the per-key table is range-partitioned by key
+    and materialised, each partition sums its own keys in order, and only the
+    per-partition totals (one row per partition) are summed across
+    partitions. No task ever holds more than its own range of keys.
+    """
+    ranged = (
+        counts.select(key, n)
+        .repartitionByRange(key)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(n).over(within) - F.col(n))
+    totals = ranged.groupBy("_part").agg(F.sum(n).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
+    out = local.join(F.broadcast(starts), "_part")
+    return out.select(key, (F.col("_base") + F.col("_local")).cast("bigint").alias("start"))
+
+
 def row_ordinals(df: DataFrame, key: str = "city_id", ts: str = "hour") -> DataFrame:
     """0-based position of each row in (key, ts) order over all keys.
 
-    Each key numbers its own rows in a window partitioned by key; the start
-    offset of each key is a running total over the per-key counts, a table
-    with one row per key. Keys are unique per (key, ts) row.
+    Each key numbers its own rows in a window partitioned by key (a key has
+    at most one row per ``ts``); the start offset of each key is a
+    distributed prefix sum over the per-key counts.
     """
     w = Window.partitionBy(key).orderBy(ts)
     local = df.withColumn("_pos", F.row_number().over(w) - 1)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(key, (F.sum("_n").over(running) - F.col("_n")).alias("_start"))
+    offsets = key_offsets(counts, key, "_n")
     out = local.join(offsets, key)
-    return out.withColumn("ordinal", (F.col("_start") + F.col("_pos")).cast("bigint")).drop("_pos", "_start")
+    return out.withColumn("ordinal", (F.col("start") + F.col("_pos")).cast("bigint")).drop("_pos", "start")
