@@ -64,3 +64,27 @@ def cyclic_columns(
         out[f"{prefix}_sin"] = F.sin(angle)
         out[f"{prefix}_cos"] = F.cos(angle)
     return out
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal for a naive datetime, independent of any time zone.
+
+    A plain ``F.lit(datetime)`` is a zoned timestamp, and comparing it with a
+    timestamp_ntz column would shift it by the session time zone.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` for timestamp_ntz columns.
+
+    Computed from the zone-free difference interval of the two values, so a
+    daylight-saving change of the session time zone never alters it.
+    """
+    iv = _col(end) - _col(start)
+    return (
+        F.extract(F.lit("DAY"), iv).cast("bigint") * F.lit(86_400_000_000)
+        + F.extract(F.lit("HOUR"), iv).cast("bigint") * F.lit(3_600_000_000)
+        + F.extract(F.lit("MINUTE"), iv).cast("bigint") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("bigint")
+    )

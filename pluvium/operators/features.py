@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pluvium.functions.calendar import calendar_columns, cyclic_columns, hour_start, period_label
 from pluvium.operators.weather import known
 from pluvium.schema import HOURLY_AGGREGATES, HOURLY_FEATURE_COLUMNS
+from pluvium.functions.calendar import ntz_literal
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max, "avg": F.avg}
 
@@ -30,7 +31,7 @@ def hourly_features(enriched: DataFrame, key: str = "city_id", ts: str = "time")
 def with_split(df: DataFrame, cutoff: dt.datetime, ts: str = "hour") -> DataFrame:
     """Add ``split``: 'train' before the cutoff, 'validation' at or after it."""
     return df.withColumn(
-        "split", F.when(F.col(ts) < F.lit(cutoff), F.lit("train")).otherwise(F.lit("validation"))
+        "split", F.when(F.col(ts) < ntz_literal(cutoff), F.lit("train")).otherwise(F.lit("validation"))
     )
 
 

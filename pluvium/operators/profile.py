@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pluvium.functions.calendar import calendar_columns, cyclic_columns, hour_start, period_label
+from pluvium.functions.calendar import calendar_columns, cyclic_columns, hour_start, micros_between, period_label
 from pluvium.functions.parsing import parse_decimal, parse_iso_time
 from pluvium.operators.cities import attach_city_id, attach_normalized_name, normalized_cities, spelling_table
 from pluvium.operators.weather import known
@@ -91,7 +91,7 @@ def weather_coverage(weather: DataFrame, key: str = "city_id", ts: str = "time")
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
     w = Window.partitionBy(key).orderBy(ts)
-    gaps = per_hour.withColumn("gap", F.timestamp_diff("HOUR", F.lag(ts).over(w), F.col(ts)))
+    gaps = per_hour.withColumn("gap", F.floor(micros_between(F.lag(ts).over(w), F.col(ts)) / F.lit(3_600_000_000)))
     out = gaps.groupBy(key).agg(
         F.min(ts).alias("first_hour"),
         F.max(ts).alias("last_hour"),
@@ -101,7 +101,7 @@ def weather_coverage(weather: DataFrame, key: str = "city_id", ts: str = "time")
         F.count_if(F.col("versions") >= 2).alias("conflicting_hours"),
         F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_hours"),
     )
-    expected = F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour")) + 1
+    expected = (F.floor(micros_between("first_hour", "last_hour") / F.lit(3_600_000_000)) + 1).cast("bigint")
     return out.select(
         key, "first_hour", "last_hour",
         expected.alias("expected_hours"),

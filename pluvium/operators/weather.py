@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pluvium.functions.calendar import micros_between
+
 from pluvium.schema import ENRICHED_MEASURES, INTERPOLATED_MEASURES, WEATHER_MEASURES
 
 SLOT_MICROS = 10 * 60 * 1_000_000
@@ -48,13 +50,18 @@ def _segments(points: DataFrame, key: str, ts: str, every_micros: int) -> DataFr
     whole = Window.partitionBy(key)
     lo = F.min(ts).over(whole)
     nxt = F.lead(ts).over(w)
-    offset = F.timestamp_diff("MICROSECOND", lo, F.col(ts))
+    offset = micros_between(lo, F.col(ts))
     steps = F.ceil(offset / F.lit(every_micros))
     first_slot = F.timestamp_add("MICROSECOND", steps * F.lit(every_micros), lo)
     last_slot = F.when(nxt.isNull(), F.col(ts)).otherwise(F.timestamp_add("MICROSECOND", F.lit(-1), nxt))
-    interval = F.expr(f"make_dt_interval(0, 0, 0, {every_micros / 1_000_000})")
+    # Step counts, not a timestamp sequence: adding whole microseconds to a
+    # timestamp_ntz never passes through a time zone, so daylight-saving
+    # changes of the session zone cannot shift or drop slots.
+    count = F.floor(micros_between(first_slot, last_slot) / F.lit(every_micros))
+    steps_list = F.sequence(F.lit(0).cast("bigint"), count.cast("bigint"))
     slots = F.when(
-        first_slot <= last_slot, F.sequence(first_slot, last_slot, interval)
+        first_slot <= last_slot,
+        F.transform(steps_list, lambda k: F.timestamp_add("MICROSECOND", k * F.lit(every_micros), first_slot)),
     ).otherwise(F.array().cast("array<timestamp_ntz>"))
     return points.withColumn("_slots", slots)
 
@@ -103,8 +110,8 @@ def interpolate(points: DataFrame, key: str = "city_id", ts: str = "time",
     t = F.col("_slot")
     for m in measures:
         v0, t0, v1, t1 = (F.col(f"_{m}_{s}") for s in ("v0", "t0", "v1", "t1"))
-        span = F.timestamp_diff("MICROSECOND", t0, t1).cast("double")
-        dt_ = F.timestamp_diff("MICROSECOND", t0, t).cast("double")
+        span = micros_between(t0, t1).cast("double")
+        dt_ = micros_between(t0, t).cast("double")
         value = (
             F.when(t0.isNull(), F.lit(None).cast("double"))
             .when((t == t0) | t1.isNull(), v0)

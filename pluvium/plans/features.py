@@ -14,6 +14,7 @@ from pluvium.plans.weather import enriched_series
 from pluvium.runtime import fresh_dir
 from pluvium.schema import HOURLY_FEATURE_COLUMNS, MODEL_INPUTS, SCALED_FEATURES, TARGET
 from pluvium.sources import export
+from pluvium.functions.calendar import ntz_literal
 
 TRAINING_COLUMNS = ["city_id", "hour", "split"] + HOURLY_FEATURE_COLUMNS[2:]
 HOLDOUT_COLUMNS = ["city_id", "hour", "period"] + HOURLY_FEATURE_COLUMNS[2:]
@@ -36,7 +37,7 @@ def hourly_table(spark: SparkSession, root: str) -> DataFrame:
 
 def training_stats(hourly: DataFrame, cutoff=settings.TRAIN_CUTOFF) -> DataFrame:
     """Scaler statistics of the eighteen scaled columns over training rows only."""
-    return ops.fit_scaler(hourly.where(F.col("hour") < F.lit(cutoff)), SCALED_FEATURES)
+    return ops.fit_scaler(hourly.where(F.col("hour") < ntz_literal(cutoff)), SCALED_FEATURES)
 
 
 def save_scaler(stats: DataFrame, path: str, feature_list: list[str] = MODEL_INPUTS) -> None:
@@ -75,7 +76,7 @@ def training_features(spark: SparkSession, root: str, out: str | None = None,
 
 def holdout_table(hourly: DataFrame, stats: DataFrame, start=settings.HOLDOUT_START) -> DataFrame:
     """Complete hold-out rows from ``start`` on, scaled with the given statistics, with period."""
-    rows = ops.complete_rows(hourly.where(F.col("hour") >= F.lit(start)))
+    rows = ops.complete_rows(hourly.where(F.col("hour") >= ntz_literal(start)))
     scaled = ops.apply_scaler(rows, stats, SCALED_FEATURES)
     return ops.with_period(scaled).select(*HOLDOUT_COLUMNS)
 

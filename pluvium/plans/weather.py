@@ -17,6 +17,7 @@ from pluvium.schema import (
     WEATHER_MEASURES,
 )
 from pluvium.sources import tables
+from pluvium.functions.calendar import ntz_literal
 
 
 def weather_for_cities(spark: SparkSession, root: str, start=settings.WEATHER_START,
@@ -26,7 +27,7 @@ def weather_for_cities(spark: SparkSession, root: str, start=settings.WEATHER_ST
     The time range is pushed into the Parquet scan; the city list is joined
     by id, broadcast when its counted size allows.
     """
-    w = tables.weather(spark, root).where(F.col("time").between(F.lit(start), F.lit(end)))
+    w = tables.weather(spark, root).where(F.col("time").between(ntz_literal(start), ntz_literal(end)))
     dim = broadcast_if_small(tables.cities(spark, root).select("city_id", "city", "lat", "lon"))
     return w.join(dim, "city_id").select("city_id", "city", "lat", "lon", "time", *WEATHER_MEASURES)
 
@@ -102,7 +103,7 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_training_stats(spark: SparkSession, root: str, cutoff=settings.TRAIN_CUTOFF) -> DataFrame:
     """Scaler statistics of the weather measures over training hours, as a lazy plan."""
-    train = tables.weather(spark, root).where(F.col("time") < F.lit(cutoff))
+    train = tables.weather(spark, root).where(F.col("time") < ntz_literal(cutoff))
     return features.fit_scaler(train, SCALED_WEATHER_MEASURES)
 
 
