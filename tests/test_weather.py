@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from pluvium.operators.weather import align_gauge, dedup_weather, enrich, interpolate, reconcile, weather_grid
@@ -82,3 +84,20 @@ def test_weather_rain_is_spread_without_division(spark):
     out = enrich(w, gauge)
     first_hour = out.where(F.col("time") < T0 + dt.timedelta(hours=1)).agg(F.sum("precipitacion")).first()[0]
     assert first_hour == 36.0
+
+
+def test_grid_and_interpolation_ignore_session_daylight_saving(spark):
+    # Hours across a spring-forward night of a zone with daylight saving.
+    start = dt.datetime(2024, 3, 10, 0)
+    w = spark.createDataFrame(
+        [(1, start + dt.timedelta(hours=h), *[float(h) if m == "temp" else None for m in WEATHER_MEASURES]) for h in range(5)],
+        DDL,
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = interpolate(dedup_weather(w), measures=["temp"]).orderBy("time").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(out) == 25
+    assert [r["temp"] for r in out] == pytest.approx([i / 6 for i in range(25)])
