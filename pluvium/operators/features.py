@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvium.functions.calendar import calendar_columns, cyclic_columns, hour_start, period_label
 from pluvium.operators.weather import known
+from pluvium.runtime import materialize
 from pluvium.schema import HOURLY_AGGREGATES, HOURLY_FEATURE_COLUMNS
 from pluvium.functions.calendar import ntz_literal
 
@@ -114,11 +115,8 @@ def key_offsets(counts: DataFrame, key: str, n: str) -> DataFrame:
     per-partition totals (one row per partition) are summed across
     partitions. No task ever holds more than its own range of keys.
     """
-    ranged = (
-        counts.select(key, n)
-        .repartitionByRange(key)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        counts.select(key, n).repartitionByRange(key).withColumn("_part", F.spark_partition_id())
     )
     within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(n).over(within) - F.col(n))

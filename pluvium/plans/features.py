@@ -11,7 +11,7 @@ from pluvium.operators.buckets import hourly_rain
 from pluvium.plans import settings
 from pluvium.plans.readings import clean_series
 from pluvium.plans.weather import enriched_series
-from pluvium.runtime import fresh_dir
+from pluvium.runtime import fresh_dir, materialize
 from pluvium.schema import HOURLY_FEATURE_COLUMNS, MODEL_INPUTS, SCALED_FEATURES, TARGET
 from pluvium.sources import export
 from pluvium.functions.calendar import ntz_literal
@@ -32,7 +32,7 @@ def hourly_table(spark: SparkSession, root: str) -> DataFrame:
     checkpointing it keeps those from recomputing the enrichment and cuts the
     lineage, so a lost executor never replays the whole pipeline.
     """
-    return hourly_features(spark, root).checkpoint(eager=True)
+    return materialize(hourly_features(spark, root))
 
 
 def training_stats(hourly: DataFrame, cutoff=settings.TRAIN_CUTOFF) -> DataFrame:

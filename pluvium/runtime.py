@@ -82,3 +82,13 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and return a frame reading it.
+
+    This cuts the lineage (a lost executor recomputes from the written
+    files, not the whole plan) and makes later actions reuse the result.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
