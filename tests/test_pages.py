@@ -61,3 +61,25 @@ def test_lowest_successful_attempt_wins_and_positions(spark):
     parsed = parsed_bodies(df)
     assert parsed.count() == 4
     assert sorted(r["position"] for r in parsed.where("attempt = 2").collect()) == [0, 1, 2]
+
+
+def test_resumed_ingest_equals_one_run(spark, scratch):
+    from pluvium.plans.ingest import ingest_resumable, landed_table, read_landed
+
+    # Made-up captures of three complete cities and one failed city.
+    rows = []
+    for city in ("F", "G", "H"):
+        rows += [(city, 0, 2, 1, 200, body(2)), (city, 2, 2, 1, 200, body(1, 2)), (city, 4, 2, 1, 200, "[]")]
+    rows += [("J", 0, 2, 1, 500, '{"error": true}')]
+    df = pages(spark, rows)
+    once = landed_table(spark, f"{scratch}/once")
+    ingest_resumable(spark, df, once, chunks=3)
+    resumed = landed_table(spark, f"{scratch}/resumed")
+    ingest_resumable(spark, df, resumed, chunks=3, stop_after=1, cut_off_last=True)
+    first = read_landed(resumed).count()
+    ingest_resumable(spark, df, resumed, chunks=3)
+    ingest_resumable(spark, df, resumed, chunks=3)
+    a = sorted(map(tuple, read_landed(once).collect()))
+    b = sorted(map(tuple, read_landed(resumed).collect()))
+    assert a == b and len(a) == 9
+    assert first < 9
