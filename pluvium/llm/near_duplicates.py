@@ -2,13 +2,12 @@
 
 Texts with the same shingles are one set from the start. If two sets are
 similar enough, then under any fixed order of all shingles they share one of
-their first few (the prefix). The join uses several orders at once:
+their first few (the prefix). The join uses several orders at once, all of which put common shingles last,
+so that passages that many documents repeat bring nobody together:
 
-* The first order puts common shingles last. Sets meet only on a shared
-  prefix shingle of this order, so passages that many documents repeat bring
-  nobody together.
+* Sets meet only on a shared prefix shingle of the first order.
 * Pairs that met must also share a prefix shingle under each further order.
-  Only what passes all of these filters is verified on the full sets.
+  Full sets are built, and compared, only for what passes all these filters.
 
 Sets that share a prefix shingle are first compared with one of them, the
 pivot, which differs from shingle to shingle. That links nearly all of a
@@ -25,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvium.llm.components import components
@@ -35,6 +34,8 @@ from pluvium.runtime import fresh_dir, write_and_read
 _COUNTERS = 1 << 20  # size of the frequency sketch, whatever the input
 _BLOCK = 1 << 12
 _EXTRA_ORDERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)  # seeds of the orders after the first
+_EXTRA_NAMES = [f"prefix{i + 2}" for i in range(len(_EXTRA_ORDERS))]
+_SALTS = 32  # parts that the holders of a common shingle are dealt out to
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -95,12 +96,18 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
-def prefixes(shingles: np.ndarray, classes: np.ndarray, percent: int) -> list[np.ndarray]:
-    """The leading shingles of a set under every order; common ones come last in all of them."""
+def outline(shingles: np.ndarray, classes: np.ndarray, percent: int) -> tuple:
+    """A set's name and size, its rare and common prefix shingles, and its prefixes under the further orders.
+
+    The latter only serve to rule pairs out, so 32 bits of each shingle do.
+    """
     length = prefix_length(len(shingles), percent)
     common = classes[_slots(shingles)]
     keys = [shingles, *(mix64(shingles * np.uint64(seed)) for seed in _EXTRA_ORDERS)]
-    return [shingles[np.lexsort((key, common))[:length]].view(np.int64) for key in keys]
+    first, *further = (np.lexsort((key, common))[:length] for key in keys)
+    rare = common[first] == 0
+    own = shingles.view(np.int64)
+    return (_signature(shingles), len(shingles), own[first[rare]], own[first[~rare]], *(own[p].astype(np.int32) for p in further))
 
 
 def _signature(shingles: np.ndarray) -> bytes:
@@ -112,17 +119,69 @@ def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that pass the filters of the further orders and are similar on their full sets."""
+def _first_document() -> Column:
+    """Orders documents of the same set or group; the least is the one that stays."""
+    return F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")
+
+
+def _meetings(outlines: DataFrame) -> DataFrame:
+    """Every set that shares a prefix shingle of the first order with another: shingle, set, n, pivot, pivot_n.
+
+    The holders of a common shingle are dealt out to several parts with a
+    pivot each; the pivots then meet one of their own.
+    """
+    rare = outlines.select("set", "n", F.explode("rare").alias("shingle"), F.lit(-1).alias("part"))
+    part = F.pmod(F.xxhash64("set"), F.lit(_SALTS)).cast("int").alias("part")
+    common = outlines.select("set", "n", F.explode("common").alias("shingle"), part)
+    posted = rare.unionByName(common).withColumn("draw", F.xxhash64("set", "shingle"))
+    met = _with_pivot(posted, ["shingle", "part"])
+    alone = F.col("last") & (F.col("set") == F.col("pivot"))
+    pivots = met.where("part >= 0 and set = pivot").select("set", "n", "shingle", "draw")
+    pivots = _with_pivot(pivots, ["shingle"])
+    columns = ["shingle", "set", "n", "pivot", "pivot_n"]
+    return met.where((F.col("part") >= 0) | ~alone).select(*columns).unionByName(pivots.where(~alone).select(*columns))
+
+
+def _with_pivot(posted: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the set that was drawn first among the rows of the same keys, and whether a row is their last."""
+    drawn = Window.partitionBy(*keys).orderBy("draw", "set")
+    so_far = drawn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return posted.withColumns({
+        "pivot": F.first("set").over(so_far),
+        "pivot_n": F.first("n").over(so_far),
+        "last": F.lead("draw").over(drawn).isNull(),
+    })
+
+
+def _both_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the other columns of ``sets`` for either side, named with _a and _b."""
     names = [c for c in sets.columns if c != "set"]
-    left = sets.select(F.col("set").alias("a"), *(F.col(c).alias(f"{c}_a") for c in names))
-    right = sets.select(F.col("set").alias("b"), *(F.col(c).alias(f"{c}_b") for c in names))
-    met = pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
-    for i in range(len(_EXTRA_ORDERS)):
-        met = met.where(F.arrays_overlap(f"prefix{i}_a", f"prefix{i}_b"))
+    sides = [sets.select(F.col("set").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in names)) for side in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b")
+
+
+def _links(met: DataFrame, outlines: DataFrame, texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """The pairs (a, b) of ``met`` that pass the filters of the further orders and then are similar on their full sets."""
+    passed = _both_sides(met.select("a", "b").distinct(), outlines.select("set", *_EXTRA_NAMES).dropDuplicates(["set"]))
+    for name in _EXTRA_NAMES:
+        passed = passed.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
+    passed = write_and_read(passed.select("a", "b"), f"{folder}/passed")
+
+    @F.pandas_udf("set binary, shingles array<long>")
+    def whole_set(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = ((_signature(s), s.view(np.int64)) for s in shingle_sets(batch.tolist(), size))
+            yield pd.DataFrame(rows, columns=["set", "shingles"])
+
+    sides = passed.select(F.col("a").alias("set")).unionByName(passed.select(F.col("b").alias("set"))).distinct()
+    holders = outlines.join(sides, "set", "left_semi").groupBy("set").agg(F.min(_first_document()).alias("first"))
+    holders = write_and_read(holders.select("first.doc_id"), f"{folder}/holders")
+    held = texts.where("text is not null").join(holders, texts["doc_id"].eqNullSafe(holders["doc_id"]), "left_semi")
+    sets = held.select(whole_set("text").alias("s")).select("s.*").dropDuplicates(["set"])
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b") - both
-    return met.where(both * 100 >= either * percent).select("a", "b")
+    similar = _both_sides(passed, sets).where(both * 100 >= either * percent)
+    return write_and_read(similar.select("a", "b"), f"{folder}/links")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -143,44 +202,27 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     texts = docs.select("doc_id", "text")
     classes = spark.sparkContext.broadcast(commonness(count_sketch(texts, size)))
 
-    @F.pandas_udf("set binary, n int, prefix array<long>")
-    def outline(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = shingle_sets(batch.tolist(), size)
-            rows = ((_signature(s), len(s), prefixes(s, classes.value, percent)[0]) for s in found)
-            yield pd.DataFrame(rows, columns=["set", "n", "prefix"])
+    extra = ", ".join(f"{name} array<int>" for name in _EXTRA_NAMES)
 
-    @F.pandas_udf("shingles array<long>, " + ", ".join(f"prefix{i} array<long>" for i in range(len(_EXTRA_ORDERS))))
-    def whole_sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(f"set binary, n int, rare array<long>, common array<long>, {extra}")
+    def outlined(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = shingle_sets(batch.tolist(), size)
-            rows = ((s.view(np.int64), *prefixes(s, classes.value, percent)[1:]) for s in found)
-            yield pd.DataFrame(rows, columns=["shingles", *(f"prefix{i}" for i in range(len(_EXTRA_ORDERS)))])
-
-    outlines = write_and_read(texts.select("doc_id", F.md5("text").alias("text_hash"), outline("text").alias("o")).select("doc_id", "text_hash", "o.*"), f"{folder}/outlines")
-    posted = outlines.select("set", "n", F.explode("prefix").alias("shingle"))
-    pivot = F.min(F.struct(F.xxhash64("set", "shingle").alias("draw"), "set", "n"))
-    shared = posted.groupBy("shingle").agg(pivot.alias("pivot"), F.max(F.xxhash64("set")).alias("most"), F.min(F.xxhash64("set")).alias("least"))
-    shared = shared.where("most != least").select("shingle", F.col("pivot.set").alias("pivot"), F.col("pivot.n").alias("pivot_n"))
-    met = write_and_read(posted.join(shared, "shingle").distinct(), f"{folder}/met")
-
-    first = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")
-    members = outlines.groupBy("set").agg(F.min(first).alias("first"))
-    wanted = met.select("set").distinct().join(members, "set").select("first.doc_id")
-    sets = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi").where("text is not null")
-    sets = sets.select(outline("text")["set"].alias("set"), whole_sets("text").alias("s")).select("set", "s.*")
-    sets = write_and_read(sets.dropDuplicates(["set"]), f"{folder}/sets")
+            rows = (outline(s, classes.value, percent) for s in shingle_sets(batch.tolist(), size))
+            yield pd.DataFrame(rows, columns=["set", "n", "rare", "common", *_EXTRA_NAMES])
+
+    outlines = texts.select("doc_id", F.md5("text").alias("text_hash"), outlined("text").alias("o"))
+    outlines = write_and_read(outlines.select("doc_id", "text_hash", "o.*"), f"{folder}/outlines")
+    met = write_and_read(_meetings(outlines), f"{folder}/met")
 
     near_pivot = met.where(F.col("set") != F.col("pivot")).where(_similar_sizes("n", "pivot_n", percent))
     near_pivot = near_pivot.select(F.least("set", "pivot").alias("a"), F.greatest("set", "pivot").alias("b"))
-    links = write_and_read(_verified(near_pivot, sets, percent), f"{folder}/pivot-links")
+    links = _links(near_pivot, outlines, texts, size, percent, f"{folder}/pivots")
     roots = components(links, f"{folder}/pivot-components")
-
-    rest = _between_components(met, roots, percent)
-    more = write_and_read(_verified(rest, sets, percent), f"{folder}/other-links")
+    more = _links(_between_components(met, roots, percent), outlines, texts, size, percent, f"{folder}/others")
     if not more.isEmpty():
         roots = components(links.unionByName(more), f"{folder}/components")
 
+    members = outlines.groupBy("set").agg(F.min(_first_document()).alias("first"))
     root = F.coalesce("root", "set").alias("root")
     rooted = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select("set", "first", root)
     groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("keeper")), "root").select("set", "keeper")
@@ -210,7 +252,7 @@ def _between_components(met: DataFrame, roots: DataFrame, percent: int) -> DataF
     Per shingle, every set outside the largest component is paired with all
     sets of other components; members of the largest need no pairs of their own.
     """
-    placed = met.select("shingle", "set", "n").join(roots.withColumnRenamed("node", "set"), "set", "left")
+    placed = met.select("shingle", "set", "n").distinct().join(roots.withColumnRenamed("node", "set"), "set", "left")
     placed = placed.withColumn("root", F.coalesce("root", "set"))
     counts = placed.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("members"))
     largest = counts.groupBy("shingle").agg(F.max_by("root", F.struct("members", "root")).alias("largest"), F.count(F.lit(1)).alias("roots"))

@@ -13,16 +13,16 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvium.llm.tokens import grouped
+from pluvium.llm.chunks import distinct_chunks, grouped
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 _LONGEST_CACHED = 48
 _MARK = "▁"  # how SentencePiece writes a space
-_WORD = re.compile(r" *[^ ]+| +")
 
 
 def _processor(model: bytes):
@@ -39,31 +39,46 @@ def splits_at_spaces(processor) -> bool:
     return len(processor.encode("a  b ")) > len(processor.encode("a b")) and processor.encode("a")[:1] == processor.encode("a b")[:1]
 
 
-def frequent_words(model: bytes) -> dict[str, int]:
+def _word_begins(data: np.ndarray) -> np.ndarray:
+    """Where white space begins."""
+    space = data == ord(" ")
+    begins = np.zeros(len(data), dtype=bool)
+    begins[1:] = space[1:] & ~space[:-1]
+    return begins
+
+
+def frequent_words(model: bytes) -> dict[bytes, int]:
     """Token counts of the space-led words among the model's pieces."""
     processor = _processor(model)
     if not splits_at_spaces(processor):
         return {}
     pieces = (processor.id_to_piece(i) for i in range(processor.get_piece_size()))
     words = [p.replace(_MARK, " ") for p in pieces if re.fullmatch(f"{_MARK}[^{_MARK}]+", p)]
-    return dict(zip(words, map(len, processor.encode([w[1:] for w in words]))))
+    return dict(zip((w.encode("utf-8") for w in words), map(len, processor.encode([w[1:] for w in words]))))
 
 
 class WordCounter:
     """Counts tokens exactly as the model's library does."""
 
-    def __init__(self, model: bytes, frequent: dict[str, int], cached_words: int = CACHED_WORDS):
+    def __init__(self, model: bytes, frequent: dict[bytes, int], cached_words: int = CACHED_WORDS):
         self.processor = _processor(model)
         self.by_word = splits_at_spaces(self.processor)
         self.frequent = frequent
         self.cached_words = cached_words
-        self.cache: dict[str, int] = {}
+        self.cache: dict[bytes, int] = {}
         self.space = len(self.processor.encode("a ")) - len(self.processor.encode("a"))
 
-    def _encoded_lengths(self, words: list[str]) -> Iterator[int]:
-        """Lengths of space-led words; the library itself puts a space before each text."""
-        for word, ids in zip(words, self.processor.encode([w[1:] for w in words], num_threads=1)):
-            yield self.space if word == " " else len(ids)
+    def _lengths(self, words: list[bytes]) -> np.ndarray:
+        """Token counts of distinct space-led words: looked up in either tier, or else encoded."""
+        found = [self.frequent.get(w) or self.cache.get(w) for w in words]
+        new = [w for w, n in zip(words, found) if n is None]
+        # The library itself puts a space before each text.
+        encoded = self.processor.encode([w[1:].decode("utf-8") for w in new], num_threads=1)
+        counts = {w: self.space if w == b" " else len(ids) for w, ids in zip(new, encoded)}
+        if len(self.cache) + len(counts) > self.cached_words:
+            self.cache.clear()
+        self.cache.update((w, n) for w, n in counts.items() if len(w) <= _LONGEST_CACHED)
+        return np.array([counts[w] if n is None else n for w, n in zip(words, found)], dtype=np.int64)
 
     def count(self, texts: Sequence[str | None]) -> Iterator[int]:
         """The number of tokens of each text, in order; a null text has none."""
@@ -71,19 +86,10 @@ class WordCounter:
             if not self.by_word:
                 yield from map(len, self.processor.encode(group, num_threads=1))
                 continue
-            words = [_WORD.findall(" " + t.replace(_MARK, " ")) if t else [] for t in group]
-            seen = set().union(*words).difference(self.frequent)
-            new = list(seen.difference(self.cache))
-            if len(self.cache) + len(new) > self.cached_words:
-                self.cache.clear()
-                new = list(seen)
-            self.cache.update(zip(new, self._encoded_lengths(new)))
-            frequent, cache = self.frequent.get, self.cache.get
-            for ws in words:
-                yield sum([frequent(w) or cache(w, 0) for w in ws])
-            for word in new:
-                if len(word) > _LONGEST_CACHED:
-                    del self.cache[word]
+            raw = [f" {t}".replace(_MARK, " ").encode("utf-8") if t else b"" for t in group]
+            words, places, edges = distinct_chunks(raw, _word_begins)
+            before = np.concatenate([[0], np.cumsum(self._lengths(words)[places])])
+            yield from np.diff(before[edges]).tolist()
 
 
 @lru_cache(maxsize=2)

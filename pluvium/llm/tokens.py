@@ -2,8 +2,8 @@
 
 Byte-pair tokenizers never join characters across the start of white space,
 so a text's ids are the ids of its white-space-led chunks, one after another.
-Each Python worker keeps the ids of the chunks it has seen and encodes only
-new ones. Ids travel as little-endian unsigned 32-bit integers in a binary
+Each Python worker looks at the distinct chunks of a batch, keeps the ids of
+those it has seen and encodes only new ones. Ids travel as little-endian unsigned 32-bit integers in a binary
 column, which Spark can measure and checksum without Python.
 """
 
@@ -13,40 +13,40 @@ import os
 import re
 import struct
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_CHUNKS = 1_000_000
+from pluvium.llm.chunks import distinct_chunks, grouped
+
+CACHED_CHUNKS = 400_000
 _LONGEST_CACHED = 48
-_GROUP_CHARS = 1 << 19
-# A lone line break; a word before a stop or comma; white space with what follows it; white space at the end.
-_CHUNK = re.compile(r"\n(?=[^ \n])| ?[^\W_]+(?=[.,])|[ \n]*[^ \n]+|[ \n]+")
+_GATHERED = 1 << 20  # chunks whose ids are put together at once
+_SPACE, _BREAK, _COMMA, _STOP = b" \n,."
+_ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 # White space that may join a break or space before it, and the one letter whose lower case ends in a mark.
 _UNUSUAL = re.compile(r"[^\S \n]|İ")
 
 
+def _chunk_begins(data: np.ndarray) -> np.ndarray:
+    """Where no token can span: before white space, before a stop after a word, after a lone line break."""
+    space = (data == _SPACE) | (data == _BREAK)
+    begins = np.zeros(len(data), dtype=bool)
+    begins[1:] = space[1:] & ~space[:-1]
+    begins[1:] |= ((data[1:] == _STOP) | (data[1:] == _COMMA)) & _ALNUM[data[:-1]]
+    begins[2:] |= (data[1:-1] == _BREAK) & ~space[:-2] & ~space[2:]
+    return begins
+
+
 def tokenizer_path(name: str) -> str:
     """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def grouped(texts: Sequence[str], chars: int = _GROUP_CHARS) -> Iterator[list[str]]:
-    """Consecutive texts in groups of about ``chars`` characters."""
-    group, held = [], 0
-    for text in texts:
-        group.append(text)
-        held += len(text)
-        if held >= chars:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group
-
-
 class _ChunkIds(dict):
     """Ids by chunk; a chunk that is not there is encoded and, unless very long, kept."""
 
@@ -54,8 +54,8 @@ class _ChunkIds(dict):
         super().__init__()
         self.encode, self.most = encode, most
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.encode(chunk)
+    def __missing__(self, chunk: bytes) -> bytes:
+        ids = self.encode(chunk.decode("utf-8"))
         if len(chunk) <= _LONGEST_CACHED:
             if len(self) >= self.most:
                 self.clear()
@@ -104,13 +104,28 @@ class CachedTokenizer:
 
         Texts with special strings or unusual characters are encoded in one piece.
         """
-        for text in texts:
-            if not text:
-                yield b""
-            elif any(s in text for s in self.special) or _UNUSUAL.search(text):
-                yield self._whole(text)
-            else:
-                yield b"".join(map(self.ids.__getitem__, _CHUNK.findall(text)))
+        for group in grouped([t or "" for t in texts]):
+            whole = [any(s in t for s in self.special) or _UNUSUAL.search(t) is not None for t in group]
+            raw = [b"" if w else t.encode("utf-8") for t, w in zip(group, whole)]
+            for text, alone, ids in zip(group, whole, self._from_chunks(raw)):
+                yield self._whole(text) if alone else ids
+
+    def _from_chunks(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of texts, put together from those of their distinct chunks."""
+        distinct, places, edges = distinct_chunks(texts, _chunk_begins)
+        parts = [self.ids[c] for c in distinct]
+        flat = np.frombuffer(b"".join(parts), dtype="<u4")
+        lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
+        begins = np.cumsum(lengths) - lengths
+        at = 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(edges, edges[at] + _GATHERED, side="right")) - 1)
+            own = places[edges[at] : edges[end]]
+            ends = np.concatenate([[0], np.cumsum(lengths[own])])
+            ids = flat[np.repeat(begins[own] - ends[:-1], lengths[own]) + np.arange(ends[-1])].tobytes()
+            cuts = 4 * ends[edges[at : end + 1] - edges[at]]
+            yield from (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:]))
+            at = end
 
 
 @lru_cache(maxsize=2)
