@@ -6,12 +6,19 @@ distinct chunk and carried over to the texts with array arithmetic.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-GROUP_CHARS = 1 << 24
+GROUP_CHARS = 1 << 23
+
+
+def small_parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[list[list]]:
+    """The columns of Arrow batches as Python lists, a bounded number of rows at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield [column.to_pylist() for column in batch.slice(at, rows).columns]
 
 
 def grouped(texts: Sequence[str], chars: int = GROUP_CHARS) -> Iterator[list[str]]:

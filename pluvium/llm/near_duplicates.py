@@ -19,14 +19,14 @@ components is missed and no group is expanded into all its pairs.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pluvium.llm.chunks import small_parts
 from pluvium.llm.components import components
 from pluvium.llm.shingles import mix64, shingle_sets
 from pluvium.runtime import fresh_dir, write_and_read
@@ -52,7 +52,7 @@ def count_sketch(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, waiting, held = np.zeros(_COUNTERS, dtype=np.int64), [], 0
         for b in batches:
-            for shingles in shingle_sets(b.column(0).to_pylist(), size):
+            for shingles in (s for (part,) in small_parts([b]) for s in shingle_sets(part, size)):
                 waiting.append(_slots(shingles))
                 held += len(shingles)
                 if held >= _COUNTERS:
@@ -115,6 +115,11 @@ def _signature(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+def _batch(names: list[str], rows: Iterable[tuple]) -> pa.RecordBatch:
+    """Rows of values and numpy arrays as one Arrow batch."""
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
+
+
 def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
@@ -167,17 +172,15 @@ def _links(met: DataFrame, outlines: DataFrame, texts: DataFrame, size: int, per
         passed = passed.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
     passed = write_and_read(passed.select("a", "b"), f"{folder}/passed")
 
-    @F.pandas_udf("set binary, shingles array<long>")
-    def whole_set(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = ((_signature(s), s.view(np.int64)) for s in shingle_sets(batch.tolist(), size))
-            yield pd.DataFrame(rows, columns=["set", "shingles"])
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (part,) in small_parts(batches):
+            yield _batch(["set", "shingles"], ((_signature(s), s.view(np.int64)) for s in shingle_sets(part, size)))
 
     sides = passed.select(F.col("a").alias("set")).unionByName(passed.select(F.col("b").alias("set"))).distinct()
     holders = outlines.join(sides, "set", "left_semi").groupBy("set").agg(F.min(_first_document()).alias("first"))
     holders = write_and_read(holders.select("first.doc_id"), f"{folder}/holders")
     held = texts.where("text is not null").join(holders, texts["doc_id"].eqNullSafe(holders["doc_id"]), "left_semi")
-    sets = held.select(whole_set("text").alias("s")).select("s.*").dropDuplicates(["set"])
+    sets = held.select("text").mapInArrow(whole_sets, "set binary, shingles array<long>").dropDuplicates(["set"])
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b") - both
     similar = _both_sides(passed, sets).where(both * 100 >= either * percent)
@@ -202,16 +205,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     texts = docs.select("doc_id", "text")
     classes = spark.sparkContext.broadcast(commonness(count_sketch(texts, size)))
 
-    extra = ", ".join(f"{name} array<int>" for name in _EXTRA_NAMES)
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "text_hash", "set", "n", "rare", "common", *_EXTRA_NAMES]
+    fields = f"doc_id {id_type}, text_hash string, set binary, n long, rare array<long>, common array<long>"
 
-    @F.pandas_udf(f"set binary, n int, rare array<long>, common array<long>, {extra}")
-    def outlined(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = (outline(s, classes.value, percent) for s in shingle_sets(batch.tolist(), size))
-            yield pd.DataFrame(rows, columns=["set", "n", "rare", "common", *_EXTRA_NAMES])
+    def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, hashes, part in small_parts(batches):
+            found = (outline(s, classes.value, percent) for s in shingle_sets(part, size))
+            yield _batch(names, ((i, h, *o) for i, h, o in zip(ids, hashes, found)))
 
-    outlines = texts.select("doc_id", F.md5("text").alias("text_hash"), outlined("text").alias("o"))
-    outlines = write_and_read(outlines.select("doc_id", "text_hash", "o.*"), f"{folder}/outlines")
+    outlines = texts.select("doc_id", F.md5("text"), "text").mapInArrow(outlined, ", ".join([fields, *(f"{x} array<int>" for x in _EXTRA_NAMES)]))
+    outlines = write_and_read(outlines, f"{folder}/outlines")
     met = write_and_read(_meetings(outlines), f"{folder}/met")
 
     near_pivot = met.where(F.col("set") != F.col("pivot")).where(_similar_sizes("n", "pivot_n", percent))
@@ -230,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     same = F.struct("doc_id", "text_hash").eqNullSafe(F.struct("keeper.doc_id", "keeper.text_hash"))
     return outlines.join(groups, "set").select(
         "doc_id",
-        F.col("n").cast("long").alias("n_shingles"),
+        F.col("n").alias("n_shingles"),
         F.when(empty, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("component_id"),
         "text_hash",
         (empty | same).alias("stays"),

@@ -12,7 +12,7 @@ the longest fills the gap and its rest waits for a later bin.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvium.llm.chunks import small_parts
+
 _WAITING_BINS = 128
 _PIECE_FIELDS = "start long, doc_tokens long, sequence_id long, offset long, padded_length long, ids binary"
 
@@ -106,6 +108,7 @@ def pack(
     examples: DataFrame,
     key: str,
     ids: str = "ids",
+    encode: Callable[[Iterable], Iterable[bytes]] | None = None,
     prompt: str | None = None,
     max_tokens: int = 4096,
     max_segments: int = 256,
@@ -113,7 +116,8 @@ def pack(
 ) -> DataFrame:
     """Pieces of all examples, placed into sequences within all three limits.
 
-    ``ids`` holds token ids as little-endian 32-bit integers, ``prompt`` the
+    ``ids`` holds token ids as little-endian 32-bit integers, or what
+    ``encode`` turns into them, such as texts. ``prompt`` holds the
     number of leading tokens that bear no loss (default none). Each token lies
     in exactly one piece. Columns: ``key``, start (tokens of the example
     before the piece), doc_tokens (of the whole example), sequence_id, offset
@@ -139,9 +143,10 @@ def pack(
             nonlocal arrow_key
             for b in batches:
                 arrow_key = b.schema.field(0).type
-                for name, tokens, lead in zip(*(c.to_pylist() for c in b.columns)):
-                    if tokens:
-                        yield from packer.add((name, tokens), len(tokens) // 4, lead)
+                for keys, values, prompts in small_parts([b], 4000):
+                    for name, tokens, lead in zip(keys, encode(values) if encode else values, prompts):
+                        if tokens:
+                            yield from packer.add((name, tokens), len(tokens) // 4, lead)
             yield from packer.finish()
 
         for (name, tokens), start, size, sequence, offset, padded in pieces():

@@ -13,7 +13,7 @@ from pluvium.llm.packing import pack
 from pluvium.llm.quality import learn_quality, score_quality
 from pluvium.llm.token_counts import count_tokens
 from pluvium.llm.token_files import read_token_files, write_token_files
-from pluvium.llm.tokens import token_ids, tokenizer_path
+from pluvium.llm.tokens import TokenEncoder, tokenizer_path
 from pluvium.llm.vector_search import exact_top_k
 from pluvium.runtime import fresh_dir
 
@@ -40,8 +40,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of all documents, packed into training sequences."""
     docs = _documents(spark, root)
-    ids = token_ids(spark, "text", tokenizer_path("word_bpe_49k.json"), END_ID)
-    pieces = pack(docs.select("doc_id", ids.alias("ids")), "doc_id", max_tokens=SEQUENCE_TOKENS)
+    encode = TokenEncoder(spark, tokenizer_path("word_bpe_49k.json"), END_ID)
+    pieces = pack(docs, "doc_id", "text", encode, max_tokens=SEQUENCE_TOKENS)
     return pieces.select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "padded_length",
@@ -62,8 +62,8 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the token ids of all documents to files and report every document as read back."""
     docs = _documents(spark, root)
-    ids = token_ids(spark, "text", tokenizer_path("byte_bpe_50k.json"), END_ID)
-    back = read_token_files(write_token_files(docs, ids, fresh_dir(spark, "token-files")))
+    encode = TokenEncoder(spark, tokenizer_path("byte_bpe_50k.json"), END_ID)
+    back = read_token_files(write_token_files(docs, encode, fresh_dir(spark, "token-files")))
     tokens = (F.octet_length("ids") / 4).cast("long")
     return back.select("doc_id", "start", tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

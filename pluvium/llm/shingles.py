@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from pluvium.llm.chunks import grouped
+
 _SEGMENT = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -76,14 +78,8 @@ def shingle_sets(texts: Sequence[str | None], size: int) -> Iterator[np.ndarray]
     A text with fewer words gives its whole word sequence as one shingle; a
     null text or one without words gives an empty set.
     """
-    raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    at = 0
-    while at < len(raw):  # group short texts so that each pass has enough to do
-        end, held = at, 0
-        while end < len(raw) and (end == at or held + len(raw[end]) < _SEGMENT):
-            held += len(raw[end]) + 1
-            end += 1
-        group = raw[at:end]
+    for part in grouped([t or "" for t in texts], _SEGMENT):  # short texts together, so that each pass has enough to do
+        group = [t.encode("utf-8", "surrogatepass") for t in part]
         words, starts = _word_hashes(np.frombuffer(b"\n".join(group), dtype=np.uint8))
         edges = np.cumsum([0] + [len(g) + 1 for g in group])
         cuts = np.searchsorted(starts, edges)
@@ -100,4 +96,3 @@ def shingle_sets(texts: Sequence[str | None], size: int) -> Iterator[np.ndarray]
                 yield whole
             else:
                 yield np.empty(0, np.uint64)
-        at = end

@@ -20,14 +20,15 @@ from __future__ import annotations
 
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pluvium.llm.chunks import small_parts
 from pluvium.runtime import write_and_read
 
 INDEX_MAGIC = 0x184D2A50  # skippable frame, free for own use
@@ -101,11 +102,16 @@ def read_file(path: str, wanted: set[int] | None = None) -> Iterator[tuple[int |
             yield key, int(starts[i]), ids
 
 
-def write_token_files(docs: DataFrame, ids: Column, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def write_token_files(
+    docs: DataFrame,
+    encode: Callable[[Iterable[str | None]], Iterable[bytes]],
+    folder: str,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
     """Write the token ids of every row in ascending order of ``key``; return the manifest.
 
-    ``ids`` is a binary column computed from ``text``, after rows are in
-    order. Rows with a null key come first; rows that share a key lie together
+    ``encode`` turns texts into ids as little-endian 32-bit integers. Rows with a null key come first; rows that share a key lie together
     in a repeatable order. The manifest has one row per file: path, part
     (order of the files), documents, tokens and start (tokens in all files
     before it). An empty table gives no files.
@@ -116,7 +122,7 @@ def write_token_files(docs: DataFrame, ids: Column, folder: str, key: str = "doc
     ordered = docs.select(F.col(key).cast("long").alias(key), F.col(text)).repartitionByRange(key, tie).sortWithinPartitions(key, tie)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        rows = (row for keys, texts in small_parts(batches, 4000) for row in zip(keys, encode(texts)))
         first = next(rows, None)
         if first is None:
             return
@@ -130,7 +136,7 @@ def write_token_files(docs: DataFrame, ids: Column, folder: str, key: str = "doc
         part = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_pylist([{"path": path, "part": part, "documents": count, "tokens": tokens}])
 
-    written = write_and_read(ordered.select(key, ids.alias("ids")).mapInArrow(write, _MANIFEST), f"{folder}/manifest")
+    written = write_and_read(ordered.mapInArrow(write, _MANIFEST), f"{folder}/manifest")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return written.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 

@@ -3,8 +3,8 @@
 Byte-pair tokenizers never join characters across the start of white space,
 so a text's ids are the ids of its white-space-led chunks, one after another.
 Each Python worker looks at the distinct chunks of a batch, keeps the ids of
-those it has seen and encodes only new ones. Ids travel as little-endian unsigned 32-bit integers in a binary
-column, which Spark can measure and checksum without Python.
+those it has seen and encodes only new ones. Ids are kept as little-endian unsigned 32-bit integers in binary
+values, which Spark can measure and checksum without Python.
 """
 
 from __future__ import annotations
@@ -17,13 +17,11 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from pluvium.llm.chunks import distinct_chunks, grouped
 
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 300_000
 _LONGEST_CACHED = 48
 _GATHERED = 1 << 20  # chunks whose ids are put together at once
 _SPACE, _BREAK, _COMMA, _STOP = b" \n,."
@@ -92,10 +90,12 @@ class CachedTokenizer:
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of one chunk; a plain word is a single pre-token and goes straight to the model."""
-        word = chunk[1:] if chunk[0] == " " else chunk
-        if not word.isalpha() or not (self.keeps_case or word.islower() and unicodedata.is_normalized("NFC", word)):
+        space, word = (" ", chunk[1:]) if chunk[0] == " " else ("", chunk)
+        if not word.isalpha() or not self.keeps_case and ("Σ" in word or not unicodedata.is_normalized("NFC", word)):
             return self._whole(chunk)
-        spelled = (chunk if self.keeps_space else word).encode("utf-8").decode("latin-1").translate(self.alphabet)
+        if not self.keeps_case:
+            word = word.lower()
+        spelled = (space + word if self.keeps_space else word).encode("utf-8").decode("latin-1").translate(self.alphabet)
         ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -134,20 +134,17 @@ def _loaded(definition: str) -> CachedTokenizer:
     return CachedTokenizer(definition)
 
 
-def token_ids(spark: SparkSession, text: str, path: str, end_id: int | None = None) -> Column:
-    """A binary column with the token ids of column ``text`` (null: none), then ``end_id``.
+class TokenEncoder:
+    """Turns texts into token ids inside tasks: little-endian 32-bit integers, then ``end_id``.
 
     ``path`` is a tokenizers JSON file that the driver reads and broadcasts
-    (a few megabytes), so executors need no copy of it.
+    (a few megabytes), so executors need no copy of it. A null text counts as empty.
     """
-    with open(path, encoding="utf-8") as f:
-        definition = spark.sparkContext.broadcast(f.read())
-    end = b"" if end_id is None else struct.pack("<I", end_id)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _loaded(definition.value)
-        for texts in batches:
-            yield pd.Series([ids + end for ids in tokenizer.encode(texts)], dtype=object)
+    def __init__(self, spark: SparkSession, path: str, end_id: int | None = None):
+        with open(path, encoding="utf-8") as f:
+            self.definition = spark.sparkContext.broadcast(f.read())
+        self.end = b"" if end_id is None else struct.pack("<I", end_id)
 
-    return encode(F.col(text))
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        return (ids + self.end for ids in _loaded(self.definition.value).encode(texts))
