@@ -16,7 +16,7 @@ from pluvium.llm.language import UNKNOWN, identify_language, learn_profiles
 from pluvium.llm.mixing import draw_mix
 from pluvium.llm.near_duplicates import drop_near_duplicates
 from pluvium.llm.packing import pack
-from pluvium.llm.tokens import token_ids, tokenizer_path
+from pluvium.llm.tokens import TokenEncoder, tokenizer_path
 from pluvium.runtime import fresh_dir, write_and_read
 
 END_ID = 2
@@ -45,8 +45,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in training sequences of 4096."""
-    ids = token_ids(spark, "text", tokenizer_path("word_bpe_49k.json"), END_ID)
-    return pack(docs.select("doc_id", ids.alias("ids")), "doc_id", max_tokens=4096)
+    encode = TokenEncoder(spark, tokenizer_path("word_bpe_49k.json"), END_ID)
+    return pack(docs, "doc_id", "text", encode, max_tokens=4096)
 
 
 STAGES = [
