@@ -5,13 +5,14 @@ similar enough, then under any fixed order of all shingles they share one of
 their first few (the prefix). The join uses several orders at once, all of which put common shingles last,
 so that passages that many documents repeat bring nobody together:
 
-* Sets meet only on a shared prefix shingle of the first order.
+* Sets meet only on a shared prefix shingle of the first order, and only if it
+  comes early enough in both to be the first that two similar sets share.
 * Pairs that met must also share a prefix shingle under each further order.
   Full sets are built, and compared, only for what passes all these filters.
 
-Sets that share a prefix shingle are first compared with one of them, the
-pivot, which differs from shingle to shingle. That links nearly all of a
-large group in as many comparisons as it has members. Only pairs that still
+Sets that share a prefix shingle are first compared with a few of them, the
+pivots, which differ from shingle to shingle. That links nearly all of a
+large group in as many steps as it has members. Only pairs that still
 lie in different components are compared one by one, so no link between
 components is missed and no group is expanded into all its pairs.
 """
@@ -35,6 +36,8 @@ _COUNTERS = 1 << 20  # size of the frequency sketch, whatever the input
 _BLOCK = 1 << 12
 _EXTRA_ORDERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)  # seeds of the orders after the first
 _EXTRA_NAMES = [f"prefix{i + 2}" for i in range(len(_EXTRA_ORDERS))]
+_BROADCAST_IDS = 1_000_000  # ids sent to all tasks at once; beyond, the join shuffles the texts
+_PIVOTS = 6  # sets per shingle that all its holders are compared with at first
 _SALTS = 32  # parts that the holders of a common shingle are dealt out to
 
 
@@ -84,10 +87,9 @@ def count_sketch(docs: DataFrame, size: int) -> np.ndarray:
     return sketch.reshape(-1)
 
 
-def commonness(sketch: np.ndarray) -> np.ndarray:
-    """A small class per slot: 0 for what chance fills, more by doublings above it."""
-    usual = float(np.median(sketch))
-    excess = sketch - usual - 4 * np.sqrt(usual) - 1
+def commonness(counts: np.ndarray, usual: float) -> np.ndarray:
+    """A small class per count: 0 for what chance fills, more by doublings above it."""
+    excess = counts - usual - 4 * np.sqrt(usual) - 1
     return np.ceil(np.log2(np.maximum(excess, 0) + 1)).astype(np.uint8)
 
 
@@ -96,15 +98,18 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
-def outline(shingles: np.ndarray, classes: np.ndarray, percent: int) -> tuple:
-    """A set's name and size, its rare and common prefix shingles, and its prefixes under the further orders.
+def outline(shingles: np.ndarray, sketch: np.ndarray, usual: float, percent: int) -> tuple:
+    """A set's name and size, its prefix in rare and common shingles, and its prefixes under the further orders.
+
+    The first order goes by count, so its rare shingles come before its common ones.
 
     The latter only serve to rule pairs out, so 32 bits of each shingle do.
     """
     length = prefix_length(len(shingles), percent)
-    common = classes[_slots(shingles)]
-    keys = [shingles, *(mix64(shingles * np.uint64(seed)) for seed in _EXTRA_ORDERS)]
-    first, *further = (np.lexsort((key, common))[:length] for key in keys)
+    counts = sketch[_slots(shingles)]
+    common = commonness(counts, usual)
+    first = np.lexsort((shingles, counts))[:length]
+    further = [np.lexsort((mix64(shingles * np.uint64(seed)), common))[:length] for seed in _EXTRA_ORDERS]
     rare = common[first] == 0
     own = shingles.view(np.int64)
     return (_signature(shingles), len(shingles), own[first[rare]], own[first[~rare]], *(own[p].astype(np.int32) for p in further))
@@ -120,8 +125,19 @@ def _batch(names: list[str], rows: Iterable[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
 
 
-def _similar_sizes(a: str, b: str, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether a shared shingle can be the first that two similar sets share.
+
+    ``a`` and ``b`` hold n, the set's size, and at, the shingle's place in it.
+    All that comes before the first shared shingle is missing from the other
+    set, so at most n less the needed overlap may come before it.
+    """
+    overlap = F.ceil(F.lit(percent) * (F.col(f"{a}.n") + F.col(f"{b}.n")) / (100 + percent))
+    return (F.col(f"{a}.at") <= F.col(f"{a}.n") - overlap) & (F.col(f"{b}.at") <= F.col(f"{b}.n") - overlap)
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(f"{a}.set", f"{b}.set").alias("a"), F.greatest(f"{a}.set", f"{b}.set").alias("b")]
 
 
 def _first_document() -> Column:
@@ -130,32 +146,34 @@ def _first_document() -> Column:
 
 
 def _meetings(outlines: DataFrame) -> DataFrame:
-    """Every set that shares a prefix shingle of the first order with another: shingle, set, n, pivot, pivot_n.
+    """Every set that shares a prefix shingle of the first order with another: shingle, own and pivots.
 
-    The holders of a common shingle are dealt out to several parts with a
-    pivot each; the pivots then meet one of their own.
+    ``own`` and each of ``pivots`` hold set, n (its size) and at (the shingle's place in
+    it). The holders of a common shingle are dealt out to several parts with
+    pivots of their own; the first of these then meet each other's.
     """
-    rare = outlines.select("set", "n", F.explode("rare").alias("shingle"), F.lit(-1).alias("part"))
+    rare = outlines.select("set", "n", F.lit(0).alias("before"), F.posexplode("rare").alias("at", "shingle"), F.lit(-1).alias("part"))
     part = F.pmod(F.xxhash64("set"), F.lit(_SALTS)).cast("int").alias("part")
-    common = outlines.select("set", "n", F.explode("common").alias("shingle"), part)
-    posted = rare.unionByName(common).withColumn("draw", F.xxhash64("set", "shingle"))
-    met = _with_pivot(posted, ["shingle", "part"])
-    alone = F.col("last") & (F.col("set") == F.col("pivot"))
-    pivots = met.where("part >= 0 and set = pivot").select("set", "n", "shingle", "draw")
-    pivots = _with_pivot(pivots, ["shingle"])
-    columns = ["shingle", "set", "n", "pivot", "pivot_n"]
+    common = outlines.select("set", "n", F.size("rare").alias("before"), F.posexplode("common").alias("at", "shingle"), part)
+    own = F.struct("set", "n", (F.col("at") + F.col("before")).alias("at")).alias("own")
+    met = _with_pivots(rare.unionByName(common).select("shingle", "part", own), ["shingle", "part"])
+    alone = F.col("last") & (F.col("own.set") == F.col("pivots")[0]["set"])
+    pivots = met.where((F.col("part") >= 0) & (F.col("own.set") == F.col("pivots")[0]["set"])).select("shingle", "own")
+    pivots = _with_pivots(pivots, ["shingle"])
+    columns = ["shingle", "own", "pivots"]
     return met.where((F.col("part") >= 0) | ~alone).select(*columns).unionByName(pivots.where(~alone).select(*columns))
 
 
-def _with_pivot(posted: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the set that was drawn first among the rows of the same keys, and whether a row is their last."""
-    drawn = Window.partitionBy(*keys).orderBy("draw", "set")
+def _with_pivots(posted: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the first sets among the rows of the same keys, up to each row, and whether a row is the last.
+
+    First come sets with few shingles rarer than this one: they have little
+    that the others lack, so they lie in the middle of a group.
+    """
+    drawn = Window.partitionBy(*keys).orderBy("own.at", F.xxhash64("own.set", "shingle"), "own.set")
     so_far = drawn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return posted.withColumns({
-        "pivot": F.first("set").over(so_far),
-        "pivot_n": F.first("n").over(so_far),
-        "last": F.lead("draw").over(drawn).isNull(),
-    })
+    first = F.array_compact(F.array(*(F.nth_value("own", i + 1).over(so_far) for i in range(_PIVOTS))))
+    return posted.withColumns({"pivots": first, "last": F.lead("shingle").over(drawn).isNull()})
 
 
 def _both_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -179,6 +197,8 @@ def _links(met: DataFrame, outlines: DataFrame, texts: DataFrame, size: int, per
     sides = passed.select(F.col("a").alias("set")).unionByName(passed.select(F.col("b").alias("set"))).distinct()
     holders = outlines.join(sides, "set", "left_semi").groupBy("set").agg(F.min(_first_document()).alias("first"))
     holders = write_and_read(holders.select("first.doc_id"), f"{folder}/holders")
+    if holders.count() <= _BROADCAST_IDS:
+        holders = F.broadcast(holders)
     held = texts.where("text is not null").join(holders, texts["doc_id"].eqNullSafe(holders["doc_id"]), "left_semi")
     sets = held.select("text").mapInArrow(whole_sets, "set binary, shingles array<long>").dropDuplicates(["set"])
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -203,7 +223,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     spark = docs.sparkSession
     folder = fresh_dir(spark, "near-duplicates")
     texts = docs.select("doc_id", "text")
-    classes = spark.sparkContext.broadcast(commonness(count_sketch(texts, size)))
+    counts = count_sketch(texts, size)
+    sketch, usual = spark.sparkContext.broadcast(counts), float(np.median(counts))
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "text_hash", "set", "n", "rare", "common", *_EXTRA_NAMES]
@@ -211,16 +232,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, hashes, part in small_parts(batches):
-            found = (outline(s, classes.value, percent) for s in shingle_sets(part, size))
+            found = (outline(s, sketch.value, usual, percent) for s in shingle_sets(part, size))
             yield _batch(names, ((i, h, *o) for i, h, o in zip(ids, hashes, found)))
 
     outlines = texts.select("doc_id", F.md5("text"), "text").mapInArrow(outlined, ", ".join([fields, *(f"{x} array<int>" for x in _EXTRA_NAMES)]))
     outlines = write_and_read(outlines, f"{folder}/outlines")
     met = write_and_read(_meetings(outlines), f"{folder}/met")
 
-    near_pivot = met.where(F.col("set") != F.col("pivot")).where(_similar_sizes("n", "pivot_n", percent))
-    near_pivot = near_pivot.select(F.least("set", "pivot").alias("a"), F.greatest("set", "pivot").alias("b"))
-    links = _links(near_pivot, outlines, texts, size, percent, f"{folder}/pivots")
+    near_pivot = met.select("own", F.explode("pivots").alias("pivot")).where(F.col("own.set") != F.col("pivot.set")).where(_may_be_similar("own", "pivot", percent))
+    links = _links(near_pivot.select(*_pair("own", "pivot")), outlines, texts, size, percent, f"{folder}/pivots")
     roots = components(links, f"{folder}/pivot-components")
     more = _links(_between_components(met, roots, percent), outlines, texts, size, percent, f"{folder}/others")
     if not more.isEmpty():
@@ -256,12 +276,13 @@ def _between_components(met: DataFrame, roots: DataFrame, percent: int) -> DataF
     Per shingle, every set outside the largest component is paired with all
     sets of other components; members of the largest need no pairs of their own.
     """
-    placed = met.select("shingle", "set", "n").distinct().join(roots.withColumnRenamed("node", "set"), "set", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "set"))
+    roots = roots.select(F.col("node").alias("_node"), "root")
+    placed = met.select("shingle", "own").distinct().join(roots, F.col("own.set") == F.col("_node"), "left")
+    placed = placed.select("shingle", "own", F.coalesce("root", "own.set").alias("root"))
     counts = placed.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("members"))
     largest = counts.groupBy("shingle").agg(F.max_by("root", F.struct("members", "root")).alias("largest"), F.count(F.lit(1)).alias("roots"))
     split = placed.join(largest.where("roots > 1"), "shingle")
-    outside = split.where("root != largest").select("shingle", F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    others = split.select("shingle", F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    pairs = outside.join(others, "shingle").where("root_a != root_b").where(_similar_sizes("n_a", "n_b", percent))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    outside = split.where("root != largest").select("shingle", F.col("own").alias("one"), F.col("root").alias("one_root"))
+    others = split.select("shingle", F.col("own").alias("other"), F.col("root").alias("other_root"))
+    apart = (F.col("one_root") != F.col("other_root")) & _may_be_similar("one", "other", percent)
+    return outside.join(others, "shingle").where(apart).select(*_pair("one", "other"))
