@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 # A decimal number (optional sign, digits, optional point with fraction
 # digits, optional exponent) or NaN in any letter case, with white space
 # around it allowed. One pattern, so each value is matched once.
-NUMBER_PATTERN = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[nN][aA][nN])\s*$"
+# White space is Unicode's, here, for blank values and for names alike.
+NUMBER_PATTERN = r"(?U)^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[nN][aA][nN])\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -29,6 +30,11 @@ def _number_text(c: Column) -> Column:
     return F.regexp_extract(c, NUMBER_PATTERN, 1)
 
 
+def is_blank(c: str | Column) -> Column:
+    """Whether text is NULL, empty or white space only."""
+    return _col(c).isNull() | _col(c).rlike(r"(?U)^\s*$")
+
+
 def decimal_text(c: str | Column) -> Column:
     """The trimmed number text when ``c`` is a decimal number, else NULL (NaN is not a number)."""
     txt = _number_text(_col(c))
@@ -56,8 +62,9 @@ def parse_iso_time(c: str | Column) -> Column:
     """Read ISO date-time text such as 2024-03-05T14:20:00.000 as timestamp_ntz.
 
     The text must have the date-time shape (date, 'T' or space, hours and
-    minutes); the cast then validates every field and rejects zones. Text
-    that is not such a value gives NULL. Fixed-position checks cost far less
+    minutes) and end in a digit with no sign after the date, which rules out
+    zones; the cast then validates every field. Text that is not such a value
+    gives NULL. Fixed-position checks cost far less
     than a regular expression on every row.
     """
     c = _col(c)
@@ -66,6 +73,9 @@ def parse_iso_time(c: str | Column) -> Column:
         & (F.substring(c, 8, 1) == "-")
         & F.substring(c, 11, 1).isin("T", " ")
         & (F.substring(c, 14, 1) == ":")
+        & F.substring(c, -1, 1).between("0", "9")
+        & ~F.substring(c, 12, 100).contains("+")
+        & ~F.substring(c, 12, 100).contains("-")
     )
     return F.when(shaped, c.try_cast("timestamp_ntz"))
 

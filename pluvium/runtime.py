@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Largest number of rows a side may have to be broadcast by
 # ``broadcast_if_small``; beyond it the join shuffles both sides.
@@ -64,19 +66,35 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when its counted size is within ``max_rows``.
 
-    The frame is cached so the count and the join read it once. Beyond the
-    limit the frame is returned unmarked and the join shuffles.
+    The frame is computed once, for this call alone, and written, so that the
+    count and the join read the same rows and a later call sees newer data.
+    Beyond the limit the frame is returned unmarked and the join shuffles.
     """
-    df = df.cache()
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    df = write_and_read(df, fresh_dir(df.sparkSession, "lookup"))
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring rows of the same output partition together, so that files follow data size.
+
+    Large partitions are split over several tasks and small ones share a task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def read_if_there(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet rows under ``path``, or none when nothing was written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet (optionally partitioned) and read it back with the same schema."""
-    writer = df.write.mode(mode)
+    writer = gathered(df, partition_by or []).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -18,8 +18,8 @@ from pluvium.functions.calendar import hour_start, slot_start
 from pluvium.functions.parsing import parse_iso_time
 from pluvium.operators import buckets, weather as wops
 from pluvium.operators.cities import attach_city_id
-from pluvium.plans.ingest import _landing_rows, landed_table, read_landed
-from pluvium.runtime import fresh_dir
+from pluvium.plans.ingest import land, landed_table, read_landed
+from pluvium.runtime import broadcast_if_small, fresh_dir
 from pluvium.schema import ENRICHED_MEASURES, RAW_COLUMNS
 from pluvium.sources import pages as pg
 from pluvium.sources import tables
@@ -185,9 +185,9 @@ def stream_ingest_pages(spark: SparkSession, root: str, out: str | None = None,
     """Land each city's records once all its pages have arrived, as responses stream in.
 
     Every batch stores its page rows; cities touched by the batch are
-    re-checked over all their stored pages, and the complete ones not yet
-    committed are landed and committed. The commit log makes a replayed or
-    restarted batch skip cities already landed.
+    re-checked over all their stored pages, and the complete ones are landed.
+    A city that was landed before gets a new version in place of the old, so
+    late pages count and a replayed batch changes nothing.
     """
     base = out or fresh_dir(spark, "stream-pages")
     pages_path = f"{base}/pages"
@@ -199,13 +199,10 @@ def stream_ingest_pages(spark: SparkSession, root: str, out: str | None = None,
         write_batch(batch, pages_path, batch_id)
         touched = batch.select("municipio").distinct()
         stored = read_batches(spark, pages_path, ddl).drop("batch")
-        candidates = stored.join(touched, "municipio", "left_semi")
-        rows = _landing_rows(pg.ingest_with_request(candidates))
-        committed = table.committed_units().select(F.col("unit").alias("city"))
-        new = rows.join(committed, "city", "left_anti").cache()
-        if not new.isEmpty():
-            table.commit(new, partition_by=["year", "month"])
-        new.unpersist()
+        candidates = stored.join(broadcast_if_small(touched), "municipio", "left_semi")
+        ready = pg.ready_pages(pg.sized_pages(candidates))
+        if not ready.isEmpty():
+            land(table, candidates, ready)
 
     run_to_end(table_stream(spark, root, tables.PAGES, files_per_batch), handle, f"{base}/_checkpoint")
     return read_landed(table)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pluvium.runtime import read_if_there
 from pluvium.sources.landing import write_dynamic_partitions
 
 BATCH = "batch"
@@ -21,16 +22,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows written by micro-batches, with their ``batch``; empty when none exists yet."""
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(f"{schema}, {BATCH} bigint")
-        return reader.parquet(path)
-    except Exception:  # no batch has written yet
-        if schema is None:
-            raise
-        return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+    """All rows written by micro-batches, with their ``batch``; with a schema, none when no batch has written yet."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return read_if_there(spark, path, f"{schema}, {BATCH} bigint")
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

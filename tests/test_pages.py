@@ -1,7 +1,21 @@
 import datetime as dt
 import json
-
+import os
+
+import pytest
+
+from pluvium.plans.ingest import (
+    ingest_api_pages,
+    ingest_missing_cities,
+    ingest_resumable,
+    landed_table,
+    read_landed,
+    resume_ingest_after_stop,
+)
+from pluvium.plans.readings import hourly_rain_totals, quarantine_bad_readings
 from pluvium.sources.pages import city_status, fetch_audit, ingest, parsed_bodies
+from pluvium.streaming.jobs import stream_ingest_pages
+from tests.helpers import cities_frame, raw_frame, reading
 
 DDL = ("request_id bigint, municipio string, page_offset bigint, page_limit int, attempt int, status int, "
        "fetched_at timestamp_ntz, body string")
@@ -63,23 +77,75 @@ def test_lowest_successful_attempt_wins_and_positions(spark):
     assert sorted(r["position"] for r in parsed.where("attempt = 2").collect()) == [0, 1, 2]
 
 
-def test_resumed_ingest_equals_one_run(spark, scratch):
-    from pluvium.plans.ingest import ingest_resumable, landed_table, read_landed
+@pytest.mark.parametrize("bad", [None, '{"error": true}', body(2)[:-5], "not json"])
+def test_a_body_that_is_no_whole_array_is_a_failed_page(spark, bad):
+    # Made-up captures: status 200, but the second page never arrives whole.
+    df = pages(spark, [("K", 0, 2, 1, 200, body(2)), ("K", 2, 2, 1, 200, bad), ("K", 4, 2, 1, 200, "[]")])
+    assert ingest(df).count() == 0
+    assert city_status(df).first()["failed_offset"] == 2
+    assert parsed_bodies(df).count() == 2
+
+
+def test_offsets_off_the_page_grid_are_ignored(spark):
+    # Made-up captures: offset 5 is no page of a city read two records at a time.
+    df = pages(spark, [("L", 0, 2, 1, 200, body(2)), ("L", 2, 2, 1, 200, body(1)), ("L", 4, 2, 1, 200, "[]"), ("L", 1, 2, 1, 200, body(2))])
+    assert ingest(df).count() == 3
 
-    # Made-up captures of three complete cities and one failed city.
+
+def test_resumed_ingest_equals_one_run(spark, scratch):
+    # Made-up captures of three complete cities, two of them spelled alike but for case, and one failed city.
     rows = []
-    for city in ("F", "G", "H"):
+    for city in ("F", "f ", "H"):
         rows += [(city, 0, 2, 1, 200, body(2)), (city, 2, 2, 1, 200, body(1, 2)), (city, 4, 2, 1, 200, "[]")]
-    rows += [("J", 0, 2, 1, 500, '{"error": true}')]
-    df = pages(spark, rows)
+    df = pages(spark, rows + [("J", 0, 2, 1, 500, '{"error": true}')])
     once = landed_table(spark, f"{scratch}/once")
-    ingest_resumable(spark, df, once, chunks=3)
+    ingest_resumable(df, once, chunks=3)
+    # A run that stopped after one city, with the next one written but not committed.
     resumed = landed_table(spark, f"{scratch}/resumed")
-    ingest_resumable(spark, df, resumed, chunks=3, stop_after=1, cut_off_last=True)
-    first = read_landed(resumed).count()
-    ingest_resumable(spark, df, resumed, chunks=3)
-    ingest_resumable(spark, df, resumed, chunks=3)
-    a = sorted(map(tuple, read_landed(once).collect()))
-    b = sorted(map(tuple, read_landed(resumed).collect()))
+    ingest_resumable(df.where("municipio = 'F'"), resumed)
+    resumed.write_version(once.read().where("requested = 'H'"), partition_by=["city", "year", "month"])
+    assert read_landed(resumed).count() == 3
+    ingest_resumable(df, resumed, chunks=3)
+    commits = resumed.commits().count()
+    ingest_resumable(df, resumed, chunks=3)
+    assert resumed.commits().count() == commits == 3
+    a, b = (sorted(map(tuple, read_landed(t).collect())) for t in (once, resumed))
     assert a == b and len(a) == 9
-    assert first < 9
+
+
+def test_nothing_new_lands_nothing(spark, scratch):
+    # Made-up captures: the only city failed.
+    root = f"{scratch}/data"
+    pages(spark, [("M", 0, 2, 1, 503, None)]).write.parquet(f"{root}/api_pages.parquet")
+    raw_frame(spark, [reading("2024-01-01T00:00:00.000", "1")]).write.parquet(f"{root}/gauge_readings.parquet")
+    for job in (ingest_api_pages, ingest_missing_cities, resume_ingest_after_stop, stream_ingest_pages):
+        assert job(spark, root).count() == 0
+
+
+def test_a_later_call_sees_newly_landed_cities(spark, scratch):
+    # Made-up captures and readings; another writer adds a second city between two calls in one session.
+    root = f"{scratch}/data"
+    cities_frame(spark, ["VILLA PRUEBA", "OTRA"]).write.parquet(f"{root}/municipalities.parquet")
+    for i, city in enumerate(["VILLA PRUEBA", "OTRA"], start=1):
+        raw_frame(spark, [reading("2024-01-01T00:00:00.000", "1", city=city)]).write.mode("append").parquet(f"{root}/gauge_readings.parquet")
+        pages(spark, [(city, 0, 2, 1, 200, body(1)), (city, 2, 2, 1, 200, "[]")]).write.mode("append").parquet(f"{root}/api_pages.parquet")
+        assert hourly_rain_totals(spark, root).count() == i
+        assert ingest_api_pages(spark, root).count() == i
+        assert quarantine_bad_readings(spark, root).count() == 0
+
+
+def test_stream_lands_every_spelling_over_two_batches(spark, scratch):
+    # Made-up captures: one file, and so one batch, per spelling.
+    root = f"{scratch}/data"
+    for city in ("CALI", "cali "):
+        pages(spark, [(city, 0, 2, 1, 200, body(1)), (city, 2, 2, 1, 200, "[]")]).coalesce(1).write.mode("append").parquet(f"{root}/api_pages.parquet")
+    assert stream_ingest_pages(spark, root, files_per_batch=1).count() == 2 == ingest_api_pages(spark, root).count()
+
+
+def test_unreadable_commit_log_raises(spark, scratch):
+    table = landed_table(spark, f"{scratch}/t")
+    os.makedirs(table.log_path)
+    with open(f"{table.log_path}/part-0.parquet", "w") as f:
+        f.write("corrupted on purpose for this test")
+    with pytest.raises(Exception, match="part-0"):
+        read_landed(table).collect()

@@ -47,3 +47,20 @@ def test_null_counts_after_casts(spark):
     assert counts["fechaobservacion"] == 0
     assert list(counts) == RAW_COLUMNS
     assert df.select(F.count("*")).first()[0] == 5
+
+
+def test_times_with_a_zone_are_no_times(spark):
+    from pluvium.functions.parsing import parse_iso_time
+
+    good = "2024-03-05T14:20:00.000"
+    rows = [(good,), (good + "Z",), (good + "+05:00",), (good + "-05:00",), (good + " UTC",)]
+    got = spark.createDataFrame(rows, "t string").select(parse_iso_time("t").alias("t")).collect()
+    assert [r["t"] is not None for r in got] == [True, False, False, False, False]
+
+
+def test_any_white_space_is_blank(spark):
+    from pluvium.functions.parsing import is_blank, parse_decimal
+
+    rows = [(None,), ("",), (" \t",), ("\u00a0",), ("\u00a00.4\t",)]
+    got = spark.createDataFrame(rows, "v string").select(is_blank("v").alias("b"), parse_decimal("v").alias("v")).collect()
+    assert [(r["b"], r["v"]) for r in got] == [(True, None)] * 4 + [(False, 0.4)]
