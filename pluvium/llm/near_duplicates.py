@@ -282,7 +282,8 @@ def _between_components(met: DataFrame, roots: DataFrame, percent: int) -> DataF
     counts = placed.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("members"))
     largest = counts.groupBy("shingle").agg(F.max_by("root", F.struct("members", "root")).alias("largest"), F.count(F.lit(1)).alias("roots"))
     split = placed.join(largest.where("roots > 1"), "shingle")
-    outside = split.where("root != largest").select("shingle", F.col("own").alias("one"), F.col("root").alias("one_root"))
+    outside = split.where("root != largest").select("shingle", "largest", F.col("own").alias("one"), F.col("root").alias("one_root"))
     others = split.select("shingle", F.col("own").alias("other"), F.col("root").alias("other_root"))
-    apart = (F.col("one_root") != F.col("other_root")) & _may_be_similar("one", "other", percent)
+    once = (F.col("other_root") == F.col("largest")) | (F.col("one.set") < F.col("other.set"))
+    apart = once & (F.col("one_root") != F.col("other_root")) & _may_be_similar("one", "other", percent)
     return outside.join(others, "shingle").where(apart).select(*_pair("one", "other"))
