@@ -103,7 +103,7 @@ def outline(shingles: np.ndarray, sketch: np.ndarray, usual: float, percent: int
 
     The first order goes by count, so its rare shingles come before its common ones.
 
-    The latter only serve to rule pairs out, so 32 bits of each shingle do.
+    The latter only serve to rule pairs out, so 16 bits of each shingle do.
     """
     length = prefix_length(len(shingles), percent)
     counts = sketch[_slots(shingles)]
@@ -112,7 +112,7 @@ def outline(shingles: np.ndarray, sketch: np.ndarray, usual: float, percent: int
     further = [np.lexsort((mix64(shingles * np.uint64(seed)), common))[:length] for seed in _EXTRA_ORDERS]
     rare = common[first] == 0
     own = shingles.view(np.int64)
-    return (_signature(shingles), len(shingles), own[first[rare]], own[first[~rare]], *(own[p].astype(np.int32) for p in further))
+    return (_signature(shingles), len(shingles), own[first[rare]], own[first[~rare]], *(own[p].astype(np.int16) for p in further))
 
 
 def _signature(shingles: np.ndarray) -> bytes:
@@ -235,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
             found = (outline(s, sketch.value, usual, percent) for s in shingle_sets(part, size))
             yield _batch(names, ((i, h, *o) for i, h, o in zip(ids, hashes, found)))
 
-    outlines = texts.select("doc_id", F.md5("text"), "text").mapInArrow(outlined, ", ".join([fields, *(f"{x} array<int>" for x in _EXTRA_NAMES)]))
+    outlines = texts.select("doc_id", F.md5("text"), "text").mapInArrow(outlined, ", ".join([fields, *(f"{x} array<smallint>" for x in _EXTRA_NAMES)]))
     outlines = write_and_read(outlines, f"{folder}/outlines")
     met = write_and_read(_meetings(outlines), f"{folder}/met")
 
