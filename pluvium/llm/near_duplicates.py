@@ -12,9 +12,11 @@ so that passages that many documents repeat bring nobody together:
 
 Sets that share a prefix shingle are first compared with a few of them, the
 pivots, which differ from shingle to shingle. That links nearly all of a
-large group in as many steps as it has members. Only pairs that still
-lie in different components are compared one by one, so no link between
-components is missed and no group is expanded into all its pairs.
+large group in as many steps as it has members. Pairs that still lie in
+different components are compared in two parts: a fixed share of them links
+most of what is left, and of the others only those still apart are compared.
+So no link between components is missed and no group is expanded into all
+its pairs.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ _EXTRA_ORDERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)  # seeds of the orders
 _EXTRA_NAMES = [f"prefix{i + 2}" for i in range(len(_EXTRA_ORDERS))]
 _BROADCAST_IDS = 1_000_000  # ids sent to all tasks at once; beyond, the join shuffles the texts
 _PIVOTS = 6  # sets per shingle that all its holders are compared with at first
+_SHARE = 8  # one in so many pairs between components is compared before the others
 _SALTS = 32  # parts that the holders of a common shingle are dealt out to
 
 
@@ -145,23 +148,33 @@ def _first_document() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")
 
 
-def _meetings(outlines: DataFrame) -> DataFrame:
-    """Every set that shares a prefix shingle of the first order with another: shingle, own and pivots.
+def _distinct_sets(outlines: DataFrame) -> DataFrame:
+    """One row per set: its outline and, as ``first``, the document that stands for it.
+
+    Documents with the same set thus cost one posting, and never fill the places of pivots.
+    """
+    outline_of = [F.first(c).alias(c) for c in ("n", "rare", "common", *_EXTRA_NAMES)]
+    return outlines.groupBy("set").agg(F.min(_first_document()).alias("first"), *outline_of)
+
+
+def _meetings(sets: DataFrame) -> DataFrame:
+    """Every set that shares a prefix shingle of the first order with another: shingle, own, pivots and repeated.
 
     ``own`` and each of ``pivots`` hold set, n (its size) and at (the shingle's place in
     it). The holders of a common shingle are dealt out to several parts with
-    pivots of their own; the first of these then meet each other's.
+    pivots of their own; the first of these then meet each other's, in rows marked as repeated.
     """
-    rare = outlines.select("set", "n", F.lit(0).alias("before"), F.posexplode("rare").alias("at", "shingle"), F.lit(-1).alias("part"))
+    rare = sets.select("set", "n", F.lit(0).alias("before"), F.posexplode("rare").alias("at", "shingle"), F.lit(-1).alias("part"))
     part = F.pmod(F.xxhash64("set"), F.lit(_SALTS)).cast("int").alias("part")
-    common = outlines.select("set", "n", F.size("rare").alias("before"), F.posexplode("common").alias("at", "shingle"), part)
+    common = sets.select("set", "n", F.size("rare").alias("before"), F.posexplode("common").alias("at", "shingle"), part)
     own = F.struct("set", "n", (F.col("at") + F.col("before")).alias("at")).alias("own")
     met = _with_pivots(rare.unionByName(common).select("shingle", "part", own), ["shingle", "part"])
     alone = F.col("last") & (F.col("own.set") == F.col("pivots")[0]["set"])
     pivots = met.where((F.col("part") >= 0) & (F.col("own.set") == F.col("pivots")[0]["set"])).select("shingle", "own")
     pivots = _with_pivots(pivots, ["shingle"])
     columns = ["shingle", "own", "pivots"]
-    return met.where((F.col("part") >= 0) | ~alone).select(*columns).unionByName(pivots.where(~alone).select(*columns))
+    once = met.where((F.col("part") >= 0) | ~alone).select(*columns, F.lit(False).alias("repeated"))
+    return once.unionByName(pivots.where(~alone).select(*columns, F.lit(True).alias("repeated")))
 
 
 def _with_pivots(posted: DataFrame, keys: list[str]) -> DataFrame:
@@ -183,9 +196,9 @@ def _both_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b")
 
 
-def _links(met: DataFrame, outlines: DataFrame, texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+def _links(met: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs (a, b) of ``met`` that pass the filters of the further orders and then are similar on their full sets."""
-    passed = _both_sides(met.select("a", "b").distinct(), outlines.select("set", *_EXTRA_NAMES).dropDuplicates(["set"]))
+    passed = _both_sides(met.select("a", "b").distinct(), sets.select("set", *_EXTRA_NAMES))
     for name in _EXTRA_NAMES:
         passed = passed.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
     passed = write_and_read(passed.select("a", "b"), f"{folder}/passed")
@@ -195,15 +208,14 @@ def _links(met: DataFrame, outlines: DataFrame, texts: DataFrame, size: int, per
             yield _batch(["set", "shingles"], ((_signature(s), s.view(np.int64)) for s in shingle_sets(part, size)))
 
     sides = passed.select(F.col("a").alias("set")).unionByName(passed.select(F.col("b").alias("set"))).distinct()
-    holders = outlines.join(sides, "set", "left_semi").groupBy("set").agg(F.min(_first_document()).alias("first"))
-    holders = write_and_read(holders.select("first.doc_id"), f"{folder}/holders")
+    holders = write_and_read(sets.join(sides, "set", "left_semi").select("first.doc_id"), f"{folder}/holders")
     if holders.count() <= _BROADCAST_IDS:
         holders = F.broadcast(holders)
     held = texts.where("text is not null").join(holders, texts["doc_id"].eqNullSafe(holders["doc_id"]), "left_semi")
-    sets = held.select("text").mapInArrow(whole_sets, "set binary, shingles array<long>").dropDuplicates(["set"])
+    whole = held.select("text").mapInArrow(whole_sets, "set binary, shingles array<long>").dropDuplicates(["set"])
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b") - both
-    similar = _both_sides(passed, sets).where(both * 100 >= either * percent)
+    similar = _both_sides(passed, whole).where(both * 100 >= either * percent)
     return write_and_read(similar.select("a", "b"), f"{folder}/links")
 
 
@@ -237,22 +249,26 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     outlines = texts.select("doc_id", F.md5("text"), "text").mapInArrow(outlined, ", ".join([fields, *(f"{x} array<smallint>" for x in _EXTRA_NAMES)]))
     outlines = write_and_read(outlines, f"{folder}/outlines")
-    met = write_and_read(_meetings(outlines), f"{folder}/met")
+    sets = write_and_read(_distinct_sets(outlines), f"{folder}/sets")
+    met = write_and_read(_meetings(sets), f"{folder}/met")
 
     near_pivot = met.select("own", F.explode("pivots").alias("pivot")).where(F.col("own.set") != F.col("pivot.set")).where(_may_be_similar("own", "pivot", percent))
-    links = _links(near_pivot.select(*_pair("own", "pivot")), outlines, texts, size, percent, f"{folder}/pivots")
+    links = _links(near_pivot.select(*_pair("own", "pivot")), sets, texts, size, percent, f"{folder}/pivots")
     roots = components(links, f"{folder}/pivot-components")
-    more = _links(_between_components(met, roots, percent), outlines, texts, size, percent, f"{folder}/others")
-    if not more.isEmpty():
-        roots = components(links.unionByName(more), f"{folder}/components")
+    apart = met.where("not repeated").select("shingle", "own")
+    for part, early in (("share", True), ("others", False)):
+        apart = write_and_read(_several_components(apart, roots), f"{folder}/{part}-apart")
+        more = _links(_between_components(apart, early, percent), sets, texts, size, percent, f"{folder}/{part}")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            roots = components(links, f"{folder}/{part}-components")
 
-    members = outlines.groupBy("set").agg(F.min(_first_document()).alias("first"))
     root = F.coalesce("root", "set").alias("root")
-    rooted = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select("set", "first", root)
+    rooted = sets.join(roots.withColumnRenamed("node", "set"), "set", "left").select("set", "first", root)
     groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("keeper")), "root").select("set", "keeper")
     empty = F.col("n") == 0
     same = F.struct("doc_id", "text_hash").eqNullSafe(F.struct("keeper.doc_id", "keeper.text_hash"))
-    return outlines.join(groups, "set").select(
+    return outlines.select("doc_id", "text_hash", "set", "n").join(groups, "set").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
         F.when(empty, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("component_id"),
@@ -270,20 +286,25 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     return docs.join(gone.distinct(), same, "left_anti")
 
 
-def _between_components(met: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a prefix shingle but lie in different components.
-
-    Per shingle, every set outside the largest component is paired with all
-    sets of other components; members of the largest need no pairs of their own.
-    """
+def _several_components(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """The meetings (shingle, own) at shingles that several components hold: also root and largest, the shingle's largest component."""
     roots = roots.select(F.col("node").alias("_node"), "root")
-    placed = met.select("shingle", "own").distinct().join(roots, F.col("own.set") == F.col("_node"), "left")
+    placed = met.select("shingle", "own").join(roots, F.col("own.set") == F.col("_node"), "left")
     placed = placed.select("shingle", "own", F.coalesce("root", "own.set").alias("root"))
     counts = placed.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("members"))
     largest = counts.groupBy("shingle").agg(F.max_by("root", F.struct("members", "root")).alias("largest"), F.count(F.lit(1)).alias("roots"))
-    split = placed.join(largest.where("roots > 1"), "shingle")
+    return placed.join(largest.where("roots > 1").drop("roots"), "shingle")
+
+
+def _between_components(split: DataFrame, early: bool, percent: int) -> DataFrame:
+    """Pairs of sets that share a prefix shingle but lie in different components: the early share of them, or all others.
+
+    Per shingle, every set outside the largest component is paired with all
+    sets of other components; members of the largest need no pairs of their own.
+    """
     outside = split.where("root != largest").select("shingle", "largest", F.col("own").alias("one"), F.col("root").alias("one_root"))
     others = split.select("shingle", F.col("own").alias("other"), F.col("root").alias("other_root"))
     once = (F.col("other_root") == F.col("largest")) | (F.col("one.set") < F.col("other.set"))
-    apart = once & (F.col("one_root") != F.col("other_root")) & _may_be_similar("one", "other", percent)
+    in_turn = (F.pmod(F.xxhash64(*_pair("one", "other")), F.lit(_SHARE)) == 0) == F.lit(early)
+    apart = once & in_turn & (F.col("one_root") != F.col("other_root")) & _may_be_similar("one", "other", percent)
     return outside.join(others, "shingle").where(apart).select(*_pair("one", "other"))
