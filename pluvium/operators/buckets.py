@@ -11,17 +11,6 @@ from pluvium.operators.cities import attach_city_id
 from pluvium.schema import RAW_COLUMNS
 
 
-def distinct_raw(raw: DataFrame) -> DataFrame:
-    """Exact repeated rows (re-run appends) counted once.
-
-    Repeats are rare and arrive late, so they seldom meet in one map task:
-    the rows are hash-partitioned on all columns first and de-duplicated after
-    the one shuffle, instead of building map-side hash tables that remove
-    almost nothing.
-    """
-    return raw.repartition(*raw.columns).distinct()
-
-
 def city_rows(raw: DataFrame, cities: DataFrame, every: str = "10 minutes") -> DataFrame:
     """Distinct raw rows of known cities with their ``bucket``, co-located by (city_id, bucket).
 
@@ -69,6 +58,9 @@ def bucket_city_readings(rows: DataFrame) -> DataFrame:
     by smallest station code. Buckets whose sum or coordinates are NULL are
     left out. Input: ``typed_city_rows`` columns. Output: city_id,
     fecha_observacion, precipitacion, latitud, longitud.
+
+    Whether a bucket has coordinates is counted apart from choosing them, so
+    jobs that read only the rain skip the choice and its sort.
     """
     with_coords = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     first_fix = F.min(
@@ -76,10 +68,11 @@ def bucket_city_readings(rows: DataFrame) -> DataFrame:
     )
     agg = rows.groupBy("city_id", "bucket").agg(
         F.sum("value").alias("precipitacion"),
+        F.count_if(with_coords).alias("fixes"),
         first_fix.alias("fix"),
     )
     return agg.where(
-        F.col("precipitacion").isNotNull() & F.col("fix").isNotNull()
+        F.col("precipitacion").isNotNull() & (F.col("fixes") > 0)
     ).select(
         "city_id",
         F.col("bucket").alias("fecha_observacion"),
