@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvium.llm.exact_dedup import exact_duplicates
+from pluvium.llm.fill_in_middle import round_trip
+from pluvium.llm.importance import resample
 from pluvium.llm.language import identify_language, learn_profiles
+from pluvium.llm.line_dedup import drop_repeated_lines
 from pluvium.llm.mixing import mix_sources
 from pluvium.llm.near_duplicates import near_duplicate_groups
 from pluvium.llm.packing import pack
@@ -97,3 +100,20 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out())
     scored = score_quality(docs.select("doc_id", held_out().alias("held_out"), "text"), learn_quality(docs, labels))
     return scored.drop("text")
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of all longer documents that look most like the benchmark texts, drawn with noise and ranked."""
+    return resample(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), percent=10, min_words=20)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines every document had and lost, and a digest of what stays."""
+    short = drop_repeated_lines(_documents(spark, root).select("doc_id", "text"), min_chars=10)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return short.select("row.doc_id", "n_lines", "n_dropped", digest)
+
+
+def fill_in_middle_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored, as digests."""
+    return round_trip(_documents(spark, root))
