@@ -64,6 +64,26 @@ def fit_scaler(df: DataFrame, cols: list[str]) -> DataFrame:
     return long.select("measure", "n", "mean", "std", scale.alias("scale"))
 
 
+def moments_by(df: DataFrame, part: str, cols: list[str]) -> dict[int, dict[str, tuple]]:
+    """Count, mean and sum of squared deviations of each column in each of a few parts, in one aggregate."""
+    aggs = [f(known(c)).alias(f"{c}__{n}") for c in cols for n, f in (("n", F.count), ("mean", F.avg), ("var", F.var_pop))]
+    return {
+        r[part]: {c: (r[f"{c}__n"], r[f"{c}__mean"] or 0.0, r[f"{c}__n"] * (r[f"{c}__var"] or 0.0)) for c in cols}
+        for r in df.groupBy(part).agg(*aggs).collect()
+    }
+
+
+def merged_moments(parts: list[dict[str, tuple]]) -> dict[str, tuple[int, float, float]]:
+    """Count, mean and population deviation of each column over several parts together."""
+    merged = {}
+    for c in parts[0] if parts else ():
+        n = sum(p[c][0] for p in parts)
+        mean = sum(p[c][0] * p[c][1] for p in parts) / max(n, 1)
+        squares = sum(p[c][2] + p[c][0] * (p[c][1] - mean) ** 2 for p in parts)
+        merged[c] = (n, mean, (squares / max(n, 1)) ** 0.5)
+    return merged
+
+
 def scaler_values(stats: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float | None]]:
     """Mean and scale of each column from a statistics frame (one small row per column)."""
     rows = stats.where(F.col("measure").isin(cols)).select("measure", "mean", "scale").collect()

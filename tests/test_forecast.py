@@ -1,31 +1,108 @@
+"""The linear forecaster against plain NumPy solutions. All rows are made up."""
+
+import datetime as dt
+
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import functions as F
 
-from pluvium.operators import forecast
+from pluvium.operators import features, forecast, ridge
+from pluvium.plans import forecasting
+from pluvium.schema import HOURLY_FEATURE_COLUMNS, MODEL_INPUTS
+
+WINDOWS = "city_id bigint, part int, x array<array<float>>, y float"
+
+
+def planted(spark, n=900, cities=4, seed=1):
+    """Windows of two steps of two inputs, whose label is linear in three of the four values plus a level per city."""
+    draw = np.random.default_rng(seed)
+    x, city = draw.normal(size=(n, 4)).astype(np.float32), draw.integers(0, cities, n)
+    y = (x @ [3.0, 0.0, -2.0, 0.5] + 10 + 4 * city).astype(np.float32)
+    rows = [(int(c), i % 3, [v[:2].tolist(), v[2:].tolist()], float(t)) for i, (c, v, t) in enumerate(zip(city, x, y))]
+    return spark.createDataFrame(rows, WINDOWS).repartition(5), x.astype(float), city, y.astype(float)
+
+
+def one_hot_ridge(x, city, y, penalty):
+    """Weights and city levels that minimise the mean squared error plus the penalty, by one dense system."""
+    hot = (city[:, None] == np.unique(city)).astype(float)
+    both = np.hstack([x - x.mean(axis=0), hot])
+    return np.linalg.solve(both.T @ both / len(y) + penalty * np.eye(both.shape[1]), both.T @ (y - y.mean()) / len(y))
+
+
+@pytest.mark.parametrize("penalty", [0.001, 0.3])
+def test_weights_and_levels_equal_a_dense_one_hot_fit(spark, penalty):
+    windows, x, city, y = planted(spark)
+    sums = ridge.sums_of_products(windows, "city_id", "part")
+    fold = ridge.split(sums, [0, 1, 2], [], penalty)
+    passes, _ = forecast.run_passes(fold)
+    model = ridge.forecaster(sums, fold, passes[-1:])
+    want = one_hot_ridge(x, city, y, penalty)
+    levels = {r["city_id"]: r["levels"][0] for r in model.levels.collect()}
+    assert np.allclose(model.weights[0], want[:4], atol=1e-6)
+    assert np.allclose([levels[c] for c in range(4)], want[4:], atol=1e-5)
+    if penalty == 0.001:
+        assert np.allclose(model.weights[0], [3, 0, -2, 0.5], atol=0.05)
+
+
+def test_a_larger_penalty_gives_smaller_weights(spark):
+    sums = ridge.sums_of_products(planted(spark)[0], "city_id", "part")
+    sizes = []
+    for penalty in (0.0, 0.01, 1.0, 10.0):
+        passes, _ = forecast.run_passes(ridge.split(sums, [0, 1], [], penalty))
+        sizes.append(float(np.linalg.norm(passes[-1])))
+    assert sizes == sorted(sizes, reverse=True) and sizes[-1] < sizes[0] / 5
+
 
+def test_errors_from_sums_equal_errors_of_the_predictions(spark, scratch):
+    windows, *_ = planted(spark)
+    odd = [(99, 1, [[1.0, None], [0.0, 0.0]], 5.0), (1, 0, [[1.0, 1.0], [1.0, 1.0]], None), (None, 1, [[0.0] * 2] * 2, 1.0)]
+    windows = windows.unionByName(spark.createDataFrame(odd, WINDOWS))  # unknown city, missing input, label and key
+    sums = ridge.sums_of_products(windows, "city_id", "part")
+    fold = ridge.split(sums, [0], [1], 0.01)
+    passes, errors = forecast.run_passes(fold, max_passes=3)
+    model = ridge.forecaster(sums, fold, passes)
+    measured = {(r["part"], r["iteration"]): r for r in forecast.pass_errors(windows.where("y is not null"), model, "part").collect()}
+    assert [measured[1, i + 1]["mse"] for i in range(3)] == pytest.approx(errors)
+    assert measured[0, 3]["mse"] == pytest.approx(ridge.squared_error(fold.train, fold.train_rows, passes[2]))
+    assert measured[0, 3]["mse"] <= measured[0, 1]["mse"]
+    forecast.save_model(model, scratch)
+    again = forecast.load_model(spark, scratch)
+    first, second = (sorted(r["y_pred"] for r in forecast.predictions(windows, m).collect()) for m in (model, again))
+    assert first == second
 
-def planted(spark, n=400):
-    """Made-up rows whose label is a simple function of the first feature."""
-    rows = [(i % 3, i, [float(i % 20), float((i * 7) % 11)], float(2 * (i % 20) + 1)) for i in range(n)]
-    return spark.createDataFrame(rows, "city_id bigint, i int, features array<double>, label double")
 
+def test_no_pass_runs_after_the_stop(monkeypatch):
+    ran, errors = [], [5.0, 4.0, 4.0, 4.5, 3.0]
 
-def test_boosting_recovers_planted_signal_and_reload_scores_the_same(spark, scratch):
-    df = forecast.with_vectors(planted(spark))
-    settings = forecast.BoostingSettings(max_iterations=20, max_depth=3, min_instances_per_node=1, step_size=0.3)
-    model = forecast.fit(df, settings)
-    errors = forecast.iteration_errors(model, df)
-    assert len(errors) == 20
-    baseline = df.agg(F.variance("label")).first()[0]
-    assert errors[-1][0] < 0.05 * baseline
-    assert errors[-1][0] <= errors[0][0]
-    model.write().overwrite().save(f"{scratch}/m")
-    again = forecast.load_model(spark, f"{scratch}/m")
-    a = forecast.predictions(model, df, ["i"]).orderBy("i").collect()
-    b = forecast.predictions(again, df, ["i"]).orderBy("i").collect()
-    assert [r["y_pred"] for r in a] == [r["y_pred"] for r in b]
-    mse_direct = forecast.predictions(model, df, ["i"]).agg(F.avg((F.col("y_true") - F.col("y_pred")) ** 2)).first()[0]
-    assert mse_direct == pytest.approx(errors[-1][0], rel=1e-9)
+    def passes(fold, scale):
+        for at in range(5):
+            ran.append(at)
+            yield np.array([at])
+
+    monkeypatch.setattr(forecast, "descend", passes)
+    monkeypatch.setattr(forecast, "squared_error", lambda products, rows, weights: errors[weights[0]])
+    fold = ridge.Fold(*[None] * 3, 1.0, 1.0, None, 0.0, (0,))
+    weights, measured = forecast.run_passes(fold, patience=2)
+    assert ran == [0, 1, 2, 3] and len(weights) == 4 and measured == errors[:4]
+    assert forecast.stopping_table(measured) == [(1, 5.0, True, False, 4), (2, 4.0, True, True, 4), (3, 4.0, False, False, 4), (4, 4.5, False, False, 4)]
+    assert len(forecast.run_passes(fold, max_passes=5)[0]) == 5
+
+
+def test_a_callers_saved_model_scores_as_in_mllib(spark, scratch):
+    windows, *_ = planted(spark)
+    rows = windows.withColumn("features", array_to_vector(F.flatten("x").cast("array<double>")))
+    LinearRegression(labelCol="y", regParam=0.1).fit(rows).save(f"{scratch}/theirs")
+    theirs = LinearRegressionModel.load(f"{scratch}/theirs")
+    np.save(f"{scratch}/weights.npy", np.append(theirs.coefficients.toArray(), theirs.intercept))
+
+    def load():
+        weights = np.load(f"{scratch}/weights.npy")
+        return lambda inputs: inputs @ weights[:-1] + weights[-1]
+
+    both = forecast.predict_batch(theirs.transform(rows), load, size=4).select("prediction", "y_pred").collect()
+    assert len(both) == 900 and all(a == pytest.approx(b, abs=1e-6) for a, b in both)
 
 
 def test_one_hot_city_code(spark):
@@ -39,17 +116,51 @@ def test_one_hot_city_code(spark):
 
 
 def test_errors_per_key_and_overall(spark):
-    df = spark.createDataFrame([(1, 0.0, 1.0), (1, 2.0, 2.0), (1, 4.0, 2.0)], "city_id bigint, y_true double, y_pred double")
-    rows = {r["city_id"]: r for r in forecast.errors_by(df, "city_id").collect()}
+    df = spark.createDataFrame(
+        [(1, 0.0, 1.0, None), (1, 2.0, 2.0, 1.0), (1, 4.0, 2.0, 1.0)], "city_id bigint, y_true double, y_pred double, previous double"
+    )
+    rows = {r["city_id"]: r for r in forecast.errors_by(df, "city_id", "previous").collect()}
     assert rows[1]["mae"] == 1.0 and rows[1]["mse"] == pytest.approx(1.666667, abs=1e-6)
-    assert rows[None]["n"] == 3
+    assert rows[None]["n"] == 3 and rows[None]["persistence_mae"] == 2.0
+
+
+def hourly_rows(spark, start, hours, change_after=None):
+    """Made-up hourly features of two cities; rain follows the temperature of the hour before."""
+    draw, rows = np.random.default_rng(3), []
+    for city in (1, 2):
+        temp = draw.normal(size=hours + 1)
+        for h in range(hours):
+            hour = start + dt.timedelta(hours=h)
+            late = change_after is not None and hour >= change_after
+            values = dict.fromkeys(HOURLY_FEATURE_COLUMNS, 0.0) | {"temp_mean": 1e6 if late else 20 + 5 * temp[h], "precipitacion_h": 2 * temp[h - 1] + city}
+            rows.append((city, hour, *(float(values[c]) for c in HOURLY_FEATURE_COLUMNS[2:])))
+    fields = ", ".join(f"{c} double" for c in HOURLY_FEATURE_COLUMNS[2:])
+    return spark.createDataFrame(rows, f"city_id bigint, hour timestamp_ntz, {fields}")
+
+
+def test_backtest_folds_do_not_see_what_follows(spark):
+    start, second = dt.datetime(2024, 1, 20), dt.datetime(2024, 3, 1)
+    got = [
+        {(r["cutoff"], r["city_id"]): r for r in forecasting.backtest_forecaster(spark, "", dt.datetime(2024, 2, 1), 2, rows).collect()}
+        for rows in (hourly_rows(spark, start, 24 * 60), hourly_rows(spark, start, 24 * 60, change_after=second))
+    ]
+    first = dt.datetime(2024, 2, 1)
+    assert set(got[0]) == {(c, i) for c in (first, second) for i in (1, 2)}
+    assert all(got[0][first, i] == got[1][first, i] for i in (1, 2))
+    assert got[0][first, 1]["n"] == 29 * 24 - 30
+    assert got[0][second, 1]["mae"] < 0.5 * got[0][second, 1]["persistence_mae"]
+
+
+def test_moments_of_parts_merge_into_those_of_all(spark):
+    df = spark.createDataFrame([(0, 1.0), (0, 2.0), (1, 9.0), (1, None), (2, None)], "part int, v double")
+    n, mean, deviation = features.merged_moments(list(features.moments_by(df, "part", ["v"]).values()))["v"]
+    assert (n, mean) == (3, pytest.approx(4.0)) and deviation == pytest.approx(np.std([1, 2, 9]))
 
 
-def test_stopping_table():
-    table = forecast.stopping_table([5.0, 4.0, 4.0, 4.5, 3.0], patience=2)
-    assert [r[0] for r in table] == [1, 2, 3, 4]
-    assert [r[2] for r in table] == [True, True, False, False]
-    assert [r[3] for r in table] == [False, True, False, False]
-    assert {r[4] for r in table} == {4}
-    full = forecast.stopping_table([float(10 - i) for i in range(8)], patience=3)
-    assert len(full) == 8 and full[-1][3]
+def test_latest_windows_end_at_each_citys_own_last_hour(spark):
+    table = hourly_rows(spark, dt.datetime(2024, 1, 1), 40)
+    table = table.where("city_id = 1 or hour < timestamp_ntz'2024-01-02 06:00:00'").unionByName(table.limit(5).withColumn("city_id", F.lit(3)))
+    got = {r["city_id"]: r for r in forecasting.latest_windows(table).collect()}
+    assert {c: r["hour"] for c, r in got.items()} == {1: dt.datetime(2024, 1, 2, 16), 2: dt.datetime(2024, 1, 2, 6)}
+    temps = [r["temp_mean"] for r in table.where("city_id = 1").orderBy("hour").collect()][-30:]
+    assert [step[MODEL_INPUTS.index("temp_mean")] for step in got[1]["x"]] == pytest.approx(temps, rel=1e-6)
