@@ -62,10 +62,10 @@ def parse_iso_time(c: str | Column) -> Column:
     """Read ISO date-time text such as 2024-03-05T14:20:00.000 as timestamp_ntz.
 
     The text must have the date-time shape (date, 'T' or space, hours and
-    minutes) and end in a digit with no sign after the date, which rules out
-    zones; the cast then validates every field. Text that is not such a value
-    gives NULL. Fixed-position checks cost far less
-    than a regular expression on every row.
+    minutes), end in a digit and hold nothing but digits, colons and a point
+    after the date, which rules out zones; the cast then validates every field.
+    Text that is not such a value gives NULL. These checks cost far less than a
+    regular expression on every row.
     """
     c = _col(c)
     shaped = (
@@ -74,8 +74,7 @@ def parse_iso_time(c: str | Column) -> Column:
         & F.substring(c, 11, 1).isin("T", " ")
         & (F.substring(c, 14, 1) == ":")
         & F.substring(c, -1, 1).between("0", "9")
-        & ~F.substring(c, 12, 100).contains("+")
-        & ~F.substring(c, 12, 100).contains("-")
+        & (F.translate(F.substring(c, 12, 100), "0123456789:.", "") == "")
     )
     return F.when(shaped, c.try_cast("timestamp_ntz"))
 

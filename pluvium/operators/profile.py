@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvium.functions.calendar import calendar_columns, cyclic_columns, hour_start, micros_between, period_label
 from pluvium.functions.parsing import parse_decimal, parse_iso_time
 from pluvium.operators.cities import attach_city_id, attach_normalized_name, normalized_cities, spelling_table
+from pluvium.operators.selection import exact_quantiles
 from pluvium.operators.weather import known
+from pluvium.runtime import materialize
 
 
 def column_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -37,47 +39,36 @@ def column_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
     return out.select("table_name", "column_name", "position", "data_type", "rows", "non_null")
 
 
-def _summary_struct(c: str, quartiles) -> F.Column:
-    v = known(c)
-    q = quartiles(v)
-    n = F.count(v)
-    return F.struct(
-        F.lit(c).alias("measure"),
-        n.alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        q.getItem(0).alias("q1"),
-        q.getItem(1).alias("median"),
-        q.getItem(2).alias("q3"),
-        F.max(v).alias("max"),
-    )
+SHARES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def describe(df: DataFrame, measures: list[str], approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each measure.
 
     NULL and NaN are left out. Exact quartiles interpolate linearly between
-    order statistics. With ``approximate`` they come from a bounded-memory
-    quantile sketch whose rank error is at most 1 / ``accuracy``; the other
-    statistics stay exact. All measures are summarised in one aggregate.
+    order statistics, which take a few passes over the measures (see
+    ``selection``). With ``approximate`` they come from a bounded-memory
+    quantile sketch whose rank error is at most 1 / ``accuracy``, in the same
+    aggregate as all other statistics.
     """
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
 
-    def quartiles(v):
+    def summary(c: str) -> Column:
+        v = known(c)
+        found = {"count": F.count(v), "mean": F.avg(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
         if approximate:
-            return F.percentile_approx(v, probs, accuracy)
-        return F.percentile(v, probs)
-
-    one = df.agg(F.array(*[_summary_struct(m, quartiles) for m in measures]).alias("s"))
-    out = one.select(F.inline("s"))
-    return out.select(
-        "measure", "count", "mean", "std", "min",
-        F.col("q1").cast("double").alias("q1"),
-        F.col("median").cast("double").alias("median"),
-        F.col("q3").cast("double").alias("q3"),
-        "max",
-    )
+            sketch = F.percentile_approx(v, F.array(*map(F.lit, SHARES.values())), accuracy)
+            found |= {name: sketch[i].cast("double") for i, name in enumerate(SHARES)}
+        return F.struct(F.lit(c).alias("measure"), *(value.alias(name) for name, value in found.items()))
+
+    out = df.agg(F.array(*map(summary, measures)).alias("s")).select(F.inline("s"))
+    if not approximate:
+        out = materialize(out)
+        counts = {r["measure"]: r["count"] for r in out.collect()}
+        quartiles = exact_quantiles(df, {c: (known(c).cast("double"), counts[c]) for c in measures}, list(SHARES.values()))
+        rows = [(c, *quartiles[c]) for c in measures]
+        fields = ", ".join(f"{name} double" for name in SHARES)
+        out = out.join(F.broadcast(df.sparkSession.createDataFrame(rows, f"measure string, {fields}")), "measure")
+    return out.select("measure", "count", "mean", "std", "min", *SHARES, "max")
 
 
 def weather_coverage(weather: DataFrame, key: str = "city_id", ts: str = "time") -> DataFrame:

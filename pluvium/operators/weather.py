@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvium.functions.calendar import micros_between
-
+from pluvium.functions.calendar import micros_between, period_label
 from pluvium.schema import ENRICHED_MEASURES, INTERPOLATED_MEASURES, WEATHER_MEASURES
 
 SLOT_MICROS = 10 * 60 * 1_000_000
@@ -30,13 +29,14 @@ def dedup_weather(weather: DataFrame, key: str = "city_id", ts: str = "time",
     rows collapse, and so does a later hour whose values all equal an earlier
     hour's.
 
-    The rows are hash-partitioned by city once; this de-duplication, the
-    per-time merge and the per-city windows of ``interpolate`` then all run on
-    that partitioning without another shuffle. A city's weather holds at most
-    one row per hour of its span plus repeats, which bounds every task.
+    Repeats meet by city and values, after each task has merged its own, so a
+    city whose rows repeat a million times is not one task's work. Only what
+    is left, at most one row per hour of a city's span, is then brought
+    together by city, which serves the steps that follow without another
+    shuffle.
     """
-    out = weather.repartition(key).groupBy(key, *measures).agg(F.min(ts).alias(ts))
-    return out.select(key, ts, *measures)
+    out = weather.groupBy(key, *measures).agg(F.min(ts).alias(ts))
+    return out.repartition(key).select(key, ts, *measures)
 
 
 def _segments(points: DataFrame, key: str, ts: str, every_micros: int) -> DataFrame:
@@ -157,3 +157,26 @@ def enrich(weather: DataFrame, clean_buckets: DataFrame) -> DataFrame:
     aligned = align_gauge(grid, clean_buckets)
     out = reconcile(aligned)
     return out.select("city_id", "time", *ENRICHED_MEASURES, "precipitacion")
+
+
+def rain_sources(grid: DataFrame, gauge: DataFrame, key: str = "city_id", threshold: float = 1.0) -> DataFrame:
+    """Per city and month, how much of the enriched rain gauges and the weather service each give.
+
+    ``grid`` is the interpolated weather, ``gauge`` the clean 10-minute series.
+    A slot is replaced where ``reconcile`` would take the weather rain.
+    """
+    measured = gauge.select(key, F.col("fecha_observacion").alias("time"), F.col("precipitacion").alias("gauge"), F.lit(1).alias("measured"))
+    slots = grid.select(key, "time", "prcp").join(measured, [key, "time"], "left").na.fill(0.0, ["prcp", "gauge"])
+    replaced = F.round(F.col("prcp") - F.abs("gauge"), 6) >= threshold
+
+    def total(rain: str, where: Column) -> Column:
+        return F.sum(F.when(where, F.col(rain)).otherwise(0.0))
+
+    return slots.groupBy(key, period_label("time").alias("period")).agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count("measured").alias("gauge_slots"),
+        F.count_if(replaced).alias("replaced_slots"),
+        total("gauge", ~replaced).alias("gauge_mm"),
+        total("prcp", replaced).alias("weather_mm"),
+        total("gauge", replaced).alias("discarded_mm"),
+    )

@@ -54,6 +54,12 @@ def align_gauge_to_weather(spark: SparkSession, root: str) -> DataFrame:
     return out.select("city_id", "time", *INTERPOLATED_MEASURES, "gauge")
 
 
+def rain_source_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rain that the enriched series takes from gauges and from the weather service, per city and month."""
+    grid = ops.interpolate(ops.dedup_weather(tables.weather(spark, root)), measures=["prcp"])
+    return ops.rain_sources(grid, clean_series(spark, root))
+
+
 def enriched_series(spark: SparkSession, root: str) -> DataFrame:
     """The dense enriched 10-minute series per city, as a lazy plan."""
     return ops.enrich(tables.weather(spark, root), clean_series(spark, root))

@@ -29,6 +29,12 @@ def test_parse_iso_time(spark):
     assert got[2] is None and got[3] is None and got[4] is None
 
 
+def test_times_with_a_zone_are_no_local_times(spark):
+    zoned = ["2024-03-05T14:20:00 GMT0", "2024-03-05T14:20:00Z", "2024-03-05T14:20:00-05", "2024-03-05T14:20:00 UTC+1", "2024-03-05T14:20 "]
+    df = spark.createDataFrame([(t,) for t in zoned], "t string")
+    assert [r[0] for r in df.select(parse_iso_time("t")).collect()] == [None] * 5
+
+
 def test_normalize_name_case_space_and_accent_form(spark):
     # Made-up spellings of one city: precomposed, decomposed, lower case with a trailing space.
     names = ["cúcuta", "CÚCUTA", "CÚCUTA ", None]

@@ -4,7 +4,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from pluvium.operators.weather import align_gauge, dedup_weather, enrich, interpolate, reconcile, weather_grid
+from pluvium.operators.weather import align_gauge, dedup_weather, enrich, interpolate, rain_sources, reconcile, weather_grid
 from pluvium.schema import WEATHER_MEASURES
 
 DDL = "city_id bigint, time timestamp_ntz, " + ", ".join(f"{m} double" for m in WEATHER_MEASURES)
@@ -101,3 +101,18 @@ def test_grid_and_interpolation_ignore_session_daylight_saving(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert len(out) == 25
     assert [r["temp"] for r in out] == pytest.approx([i / 6 for i in range(25)])
+
+
+def test_rain_sources_per_city_and_month(spark):
+    slot = lambda i: T0 + dt.timedelta(days=30, hours=23, minutes=10 * i)  # the last slots of January, then February
+    grid = spark.createDataFrame([(1, slot(i), v) for i, v in enumerate([3.0, 3.0, None, 0.5, 2.0, 0.0, 4.0])] + [(2, slot(0), 1.0)], "city_id bigint, time timestamp_ntz, prcp double")
+    gauge = spark.createDataFrame(
+        [(1, slot(0), 2.0), (1, slot(1), 2.5), (1, slot(2), 0.0), (1, slot(6), 0.2), (1, slot(9), 7.0)],
+        "city_id bigint, fecha_observacion timestamp_ntz, precipitacion double",
+    )
+    got = {(r["city_id"], r["period"]): tuple(r)[2:] for r in rain_sources(grid, gauge).collect()}
+    assert got == {
+        (1, "2024_01"): (6, 3, 2, 2.5, 5.0, 2.0),
+        (1, "2024_02"): (1, 1, 1, 0.0, 4.0, 0.2),
+        (2, "2024_01"): (1, 0, 1, 0.0, 1.0, 0.0),
+    }
