@@ -33,15 +33,20 @@ class Packer:
     first ``prompt`` tokens of an example bear no loss. Sequences are filled
     to ``max_tokens``; what is left at the end goes into sequences whose
     lengths are powers of two, which need no padding either.
+
+    Examples with equal needs wait together, so choosing one looks at the
+    different needs only: many short examples have few of these, and the pool
+    has no room for many long ones.
     """
 
     def __init__(self, max_tokens: int, max_segments: int, max_loss_tokens: int):
         if min(max_tokens, max_segments, max_loss_tokens) < 1:
             raise ValueError("every limit must be at least 1")
         self.limits = np.array([max_tokens, max_segments, max_loss_tokens], dtype=np.float64)
-        self.examples: list = []
-        self.starts: list[int] = []
-        self.needs = np.empty((3, 1024))  # tokens, segments and loss-bearing tokens of each waiting example
+        self.kinds: list[tuple[int, int]] = []  # tokens and loss-bearing tokens
+        self.waiting: dict[tuple[int, int], list] = {}  # (example, start) of each kind
+        self.needs = np.ones((3, 1024))  # tokens, segments and loss-bearing tokens of each kind
+        self.places: dict[tuple[int, int], int] = {}
         self.waiting_tokens = 0
         self.sequences = 0
 
@@ -49,11 +54,7 @@ class Packer:
         """Put one example into the pool; pack bins while the pool is large."""
         if tokens <= 0:
             return
-        if len(self.examples) == self.needs.shape[1]:
-            self.needs = np.concatenate([self.needs, np.empty_like(self.needs)], axis=1)
-        self.needs[:, len(self.examples)] = tokens, 1, max(0, tokens - max(prompt, 0))
-        self.examples.append(example)
-        self.starts.append(0)
+        self._put(example, 0, tokens, max(0, tokens - max(prompt, 0)))
         self.waiting_tokens += tokens
         if self.waiting_tokens >= 2 * _WAITING_BINS * self.limits[0]:
             while self.waiting_tokens >= _WAITING_BINS * self.limits[0]:
@@ -61,47 +62,56 @@ class Packer:
 
     def finish(self) -> Iterator[tuple]:
         """Pack everything that still waits."""
-        while self.examples:
+        while self.kinds:
             whole = int(self.limits[0])
             yield from self._fill(whole if self.waiting_tokens >= whole else 1 << (self.waiting_tokens.bit_length() - 1))
 
     def _fill(self, length: int) -> Iterator[tuple]:
         left = np.array([length, self.limits[1], self.limits[2]])
         placed, offset = [], 0
-        while self.examples and left.min() >= 1:
-            needs = self.needs[:, : len(self.examples)]
+        while self.kinds and left.min() >= 1:
+            needs = self.needs[:, : len(self.kinds)]
             fits = (needs <= left[:, None]).all(axis=0)
             if fits.any():
-                score = (left / self.limits**2) @ needs
-                at = int(np.argmax(np.where(fits, score, -1.0)))
-                size = int(needs[0, at])
+                at = int(np.argmax(np.where(fits, (left / self.limits**2) @ needs, -1.0)))
+                tokens, lossy = self.kinds[at]
+                size = tokens
             else:
-                at = int(np.argmax(needs[0]))
-                without_loss = int(needs[0, at] - needs[2, at])
-                size = int(min(needs[0, at], left[0], without_loss + left[2]))
-            placed.append((self.examples[at], self.starts[at], size, offset))
-            left -= size, 1, max(0, size - int(needs[0, at] - needs[2, at]))
+                tokens, lossy = self.kinds[int(np.argmax(needs[0]))]
+                size = int(min(tokens, left[0], tokens - lossy + left[2]))
+            example, start = self._take((tokens, lossy))
+            placed.append((example, start, size, offset))
+            if size < tokens:
+                self._put(example, start + size, tokens - size, min(lossy, tokens - size))
+            self.waiting_tokens -= size
+            left -= size, 1, max(0, size - (tokens - lossy))
             offset += size
-            self._take(at, size)
         padded = offset if offset & (offset - 1) == 0 else int(self.limits[0])
         for example, start, size, where in placed:
             yield example, start, size, self.sequences, where, padded
         self.sequences += 1
 
-    def _take(self, at: int, size: int) -> None:
-        """Remove ``size`` leading tokens of a waiting example, or all of it."""
-        self.waiting_tokens -= size
-        rest = self.needs[0, at] - size
-        if rest:
-            self.needs[0, at] = rest
-            self.needs[2, at] = min(self.needs[2, at], rest)
-            self.starts[at] += size
-            return
-        last = len(self.examples) - 1
-        self.needs[:, at] = self.needs[:, last]
-        self.examples[at], self.starts[at] = self.examples[last], self.starts[last]
-        self.examples.pop()
-        self.starts.pop()
+    def _put(self, example, start: int, tokens: int, lossy: int) -> None:
+        kind = tokens, lossy
+        if kind not in self.places:
+            at = self.places[kind] = len(self.kinds)
+            if at == self.needs.shape[1]:
+                self.needs = np.concatenate([self.needs, np.ones_like(self.needs)], axis=1)
+            self.needs[::2, at] = kind
+            self.kinds.append(kind)
+            self.waiting[kind] = []
+        self.waiting[kind].append((example, start))
+
+    def _take(self, kind: tuple[int, int]) -> tuple:
+        """Remove one waiting example of a kind, and the kind with its last."""
+        found = self.waiting[kind].pop()
+        if not self.waiting[kind]:
+            at, last = self.places.pop(kind), self.kinds.pop()
+            del self.waiting[kind]
+            if last != kind:
+                self.kinds[at], self.places[last] = last, at
+                self.needs[::2, at] = last
+        return found
 
 
 def pack(
@@ -111,7 +121,7 @@ def pack(
     encode: Callable[[Iterable], Iterable[bytes]] | None = None,
     prompt: str | None = None,
     max_tokens: int = 4096,
-    max_segments: int = 256,
+    max_segments: int | None = None,
     max_loss_tokens: int = 4096,
 ) -> DataFrame:
     """Pieces of all examples, placed into sequences within all three limits.
@@ -123,7 +133,7 @@ def pack(
     before the piece), doc_tokens (of the whole example), sequence_id, offset
     (of the piece in its sequence), padded_length (of the sequence: its own
     length if that is a power of two, else ``max_tokens``) and ids (of the
-    piece). Null or empty ids give no piece; repeated keys are packed apart.
+    piece). Without ``max_segments``, tokens alone limit their number. Null or empty ids give no piece; repeated keys are packed apart.
     """
     prompt_tokens = F.lit(0) if prompt is None else F.coalesce(F.col(prompt), F.lit(0))
     rows = examples.select(F.col(key), F.col(ids).alias("_ids"), prompt_tokens.cast("long").alias("_prompt"))
@@ -131,7 +141,7 @@ def pack(
     names = [key, *(f.split()[0] for f in _PIECE_FIELDS.split(", "))]
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(max_tokens, max_segments, max_loss_tokens)
+        packer = Packer(max_tokens, max_segments or max_tokens, max_loss_tokens)
         first_id = TaskContext.get().partitionId() << 32
         held, columns, arrow_key = 0, [[] for _ in names], None
 

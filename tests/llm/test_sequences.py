@@ -6,7 +6,7 @@ import struct
 import numpy as np
 import pytest
 
-from pluvium.llm.packing import pack
+from pluvium.llm.packing import Packer, pack
 from pluvium.llm.preferences import format_preferences
 from pluvium.llm.token_files import read_token_files, write_token_files
 from pluvium.llm.vector_search import exact_top_k
@@ -37,6 +37,18 @@ def test_packing_keeps_every_token_within_all_limits(spark, segments, loss):
     assert {k: b"".join(ids for _, ids in sorted(v)) for k, v in found.items()} == {k: ids for k, ids, _ in rows if ids}
 
 
+def test_many_short_examples_leave_next_to_no_padding():
+    draw, packer, pieces = random.Random(2), Packer(4096, 4096, 4096), []
+    sizes = [draw.randint(2, 15) for _ in range(60_000)]
+    for i, size in enumerate(sizes):
+        pieces += packer.add(i, size, 0)
+        assert len(packer.kinds) <= 4096
+    pieces += packer.finish()
+    padded = {sequence: length for *_, sequence, _, length in pieces}
+    assert sum(p[2] for p in pieces) == sum(sizes)
+    assert sum(padded.values()) <= 1.01 * sum(sizes)
+
+
 def test_token_files_round_trip_and_single_documents(spark, scratch):
     rows = [(i, "x" * (i % 7)) for i in range(50)] + [(None, "abc"), (3, "again"), (60, None)]
     encode = lambda texts: (ids_of([*map(ord, t or ""), 2]) for t in texts)
