@@ -74,10 +74,10 @@ def drop_exact_duplicates(docs: DataFrame, keep_largest: bool = False, hashed=co
     one stays. Grouping by hash and text compares bytes within each hash.
     """
     others = [c for c in docs.columns if c != "text"]
-    row = F.struct(F.col("text").isNull().alias("was_null"), *others)
+    row = F.struct(F.col("text").isNull().alias("was_null"), F.struct(*others).alias("others"))
     id_order = F.struct(F.col("doc_id").isNotNull(), "doc_id") if keep_largest else F.struct(F.col("doc_id").isNull(), "doc_id")
     chosen = (F.max_by if keep_largest else F.min_by)(row, id_order)
     key = F.coalesce("text", F.lit(""))
     groups = docs.groupBy(hashed(key).alias("_hash"), key.alias("_text")).agg(chosen.alias("_row"))
     text = F.when(~F.col("_row.was_null"), F.col("_text")).alias("text")
-    return groups.select(*(text if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns))
+    return groups.select(*(text if c == "text" else F.col("_row.others").getField(c).alias(c) for c in docs.columns))

@@ -20,10 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pluvium.llm.chunks import small_parts
+
 UNKNOWN = "und"
 _LETTERS: list[np.ndarray] = []
 _BITS = np.int64(21)  # enough for any code point
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 20  # characters of a text handled at a time
+_HELD = 1 << 19  # n-grams of single texts held before they are added up
 
 
 def _is_letter() -> np.ndarray:
@@ -33,15 +36,26 @@ def _is_letter() -> np.ndarray:
     return _LETTERS[0]
 
 
+def _segments(text: str) -> Iterator[str]:
+    """A long text in parts of bounded memory that never end within a word."""
+    at = 0
+    while at < len(text):
+        end = at + _SEGMENT
+        while end < len(text) and text[end].isalpha():
+            end += 1
+        yield text[at:end]
+        at = end
+
+
 def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of one to three characters of a whole text, and their counts.
 
     Words are lower-cased runs of letters with a space on either side. An
     n-gram is one number holding its code points.
     """
-    parts, text = [], text or ""
-    for at in range(0, len(text), _SEGMENT):  # bounds memory; a segment's edge ends a word
-        points = np.frombuffer(text[at : at + _SEGMENT].lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    parts = []
+    for part in _segments(text or ""):
+        points = np.frombuffer(part.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
         points = np.concatenate([[32], np.where(_is_letter()[points], points, 32), [32]]).astype(np.int64)
         space = points == 32
         keep = ~space
@@ -114,12 +128,14 @@ def learn_profiles(examples: DataFrame, length: int = 400) -> Profiles:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, list] = {}
-        for b in batches:
-            for lang, text in zip(*(c.to_pylist() for c in b.columns)):
-                parts = totals.setdefault(lang, [])
-                parts.append(ngrams(text))
-                if len(parts) == 1000:
-                    parts[:] = [_summed(parts)]
+        held = 0
+        for langs, texts in small_parts(batches):
+            for lang, text in zip(langs, texts):
+                found = ngrams(text)
+                totals.setdefault(lang, []).append(found)
+                held += len(found[0])
+                if held >= _HELD:
+                    totals, held = {name: [_summed(parts)] for name, parts in totals.items()}, 0
         for lang, parts in totals.items():
             codes, counts = _summed(parts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes)), pa.array(codes), pa.array(counts)], ["lang", "code", "n"])

@@ -51,6 +51,43 @@ def _quotient(u: Column, share: Column) -> Column:
     return against / (against + share * (1 - u))
 
 
+def _chance(size: Column) -> Column:
+    """A document's inclusion odds: its source's share, up to twice that for documents much longer than the mean."""
+    return F.least(F.col("_share") * 2 * size / (size + F.col("_mean")), F.lit(1 - 1e-9))
+
+
+def _mixed(docs: DataFrame, weights: Sequence[float], max_copies: int, seed: int) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with size, source_size, target and taken."""
+    spark = docs.sparkSession
+    folder = fresh_dir(spark, "mix")
+    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row.doc_id"), F.xxhash64("row.text")), 11)
+    sized = docs.select(F.struct("*").alias("row")).withColumns({
+        "source": F.col("row.source"),
+        "size": word_count(F.col("row.text")),
+        "_u": (random_bits.cast("double") + 0.5) / float(1 << 53),
+    })
+    rows = write_and_read(sized.select("source", "size", "_u"), f"{folder}/sizes")
+    totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.avg("size").alias("mean")).collect()  # one row per source
+    totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
+    sizes = [r["size"] for r in totals]
+    targets = fill_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], max_copies)
+    copies = [target / size if size else 0.0 for size, target in zip(sizes, targets)]
+    plan = [(r["source"], r["size"], t, int(c), c - int(c), r["mean"]) for r, t, c in zip(totals, targets, copies)]
+    fields = "source string, source_size long, target double, _copies int, _share double, _mean double"
+    cuts = _cut_offs(rows, spark.createDataFrame(plan, fields))
+    joined = _by_source(sized, cuts)
+    quotient = _quotient(F.col("_u"), _chance(F.col("size")))
+    extra = F.when(quotient < F.col("_cut"), F.col("size")).when(quotient == F.col("_cut"), F.least("size", "_part"))
+    taken = F.col("_copies") * F.col("size") + F.coalesce(extra, F.lit(0))
+    return joined.select(
+        "row",
+        "size",
+        F.coalesce("source_size", F.lit(0)).cast("long").alias("source_size"),
+        F.coalesce("target", F.lit(0.0)).alias("target"),
+        F.coalesce(taken, F.lit(0)).cast("long").alias("taken"),
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -64,51 +101,29 @@ def mix_sources(
     exceeds ``max_copies`` times its source. ``taken`` is how many words the
     mix takes from a document, repeats counted: whole copies, and for the one
     document at a source's cut-off (or its exact repeats, in equal parts) the
-    words still missing. The draw depends only on seed, doc_id and text, so
+    words still missing. Beyond whole copies, longer documents are likelier to
+    be drawn. The draw depends only on seed, doc_id and text, so
     reruns agree. A null or empty text has size 0 and is never taken. Columns
     of the added names are replaced.
     """
-    spark = docs.sparkSession
-    folder = fresh_dir(spark, "mix")
-    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text")), 11)
-    sized = docs.withColumns({
-        "size": word_count(F.col("text")),
-        "_u": (random_bits.cast("double") + 0.5) / float(1 << 53),
-    })
-    rows = write_and_read(sized.select("source", "size", "_u"), f"{folder}/sizes")
-    totals = rows.groupBy("source").agg(F.sum("size").alias("size")).collect()  # one row per source
-    totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    sizes = [r["size"] for r in totals]
-    targets = fill_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], max_copies)
-    copies = [target / size if size else 0.0 for size, target in zip(sizes, targets)]
-    plan = [(r["source"], *row, int(row[2]), row[2] - int(row[2])) for r, row in zip(totals, zip(sizes, targets, copies))]
-    plan = [(source, size, target, whole, share) for source, size, target, _, whole, share in plan]
-    fields = "source string, source_size long, target double, _copies int, _share double"
-    cuts = _cut_offs(rows, spark.createDataFrame(plan, fields))
-    joined = _by_source(sized.drop("source_size", "target", "taken"), cuts)
-    quotient = _quotient(F.col("_u"), F.col("_share"))
-    extra = F.when(quotient < F.col("_cut"), F.col("size")).when(quotient == F.col("_cut"), F.least("size", "_part"))
-    taken = F.col("_copies") * F.col("size") + F.coalesce(extra, F.lit(0))
-    return joined.withColumns({
-        "source_size": F.coalesce("source_size", F.lit(0)).cast("long"),
-        "target": F.coalesce("target", F.lit(0.0)),
-        "taken": F.coalesce(taken, F.lit(0)).cast("long"),
-    }).drop("_u", "_copies", "_share", "_cut", "_part")
+    added = ["size", "source_size", "target", "taken"]
+    own = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in added]
+    return _mixed(docs, weights, max_copies, seed).select(*own, *added)
 
 
 def draw_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int = 3, seed: int = 20240607) -> DataFrame:
-    """The mix itself: every document as often as ``mix_sources`` takes it, with the columns of ``docs``.
+    """The mix itself: every document as often as ``mix_sources`` takes it, with all columns of ``docs`` as they were.
 
     The document at a source's cut-off ends after the words that are taken from it.
     """
-    mixed = mix_sources(docs, weights, max_copies, seed).where("taken > 0")
+    mixed = _mixed(docs, weights, max_copies, seed).where("taken > 0")
     whole, part = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
     copies = F.sequence(F.lit(1), (whole + (part > 0).cast("int")).cast("int"))
-    repeated = mixed.withColumn("_copy", F.explode(copies))
-    words = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"))
-    cut = F.array_join(F.slice(words, 1, part.cast("int")), "")
-    text = F.when(F.col("_copy") > whole, cut).otherwise(F.col("text")).alias("text")
-    return repeated.select(*(text if c == "text" else F.col(c) for c in docs.columns))
+    repeated = mixed.select("row", whole.alias("whole"), part.alias("part"), F.explode(copies).alias("copy"))
+    words = F.regexp_extract_all("row.text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"))
+    cut = F.array_join(F.slice(words, 1, F.col("part").cast("int")), "")
+    text = F.when(F.col("copy") > F.col("whole"), cut).otherwise(F.col("row.text")).alias("text")
+    return repeated.select(*(text if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def _by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
@@ -123,7 +138,7 @@ def _cut_offs(rows: DataFrame, plan: DataFrame) -> DataFrame:
     fields = f"{plan.schema.simpleString()[7:-1].replace(':', ' ')}, _cut double, _part long"
     drawn = _by_source(rows, plan).where("_share > 0 and size > 0")
     drawn = drawn.select(
-        "source", "size", _quotient(F.col("_u"), F.col("_share")).alias("q"),
+        "source", "size", _quotient(F.col("_u"), _chance(F.col("size"))).alias("q"),
         F.round(F.col("target") - F.col("_copies") * F.col("source_size")).alias("wanted"),
     ).withColumn("interval", F.floor(F.col("q") * _INTERVALS))
     upto = Window.partitionBy("source").orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)

@@ -38,7 +38,8 @@ _COUNTERS = 1 << 20  # size of the frequency sketch, whatever the input
 _BLOCK = 1 << 12
 _EXTRA_ORDERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)  # seeds of the orders after the first
 _EXTRA_NAMES = [f"prefix{i + 2}" for i in range(len(_EXTRA_ORDERS))]
-_BROADCAST_IDS = 1_000_000  # ids sent to all tasks at once; beyond, the join shuffles the texts
+_BROADCAST_ROWS = 1_000_000  # rows of six numbers sent to all tasks at once (56 MB); beyond, the join shuffles the texts
+_COMPARED = 500  # sets compared with one other set in the same task
 _PIVOTS = 6  # sets per shingle that all its holders are compared with at first
 _SHARE = 8  # one in so many pairs between components is compared before the others
 _SALTS = 32  # parts that the holders of a common shingle are dealt out to
@@ -128,19 +129,19 @@ def _batch(names: list[str], rows: Iterable[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
 
 
-def _may_be_similar(a: str, b: str, percent: int) -> Column:
+def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
     """Whether a shared shingle can be the first that two similar sets share.
 
     ``a`` and ``b`` hold n, the set's size, and at, the shingle's place in it.
     All that comes before the first shared shingle is missing from the other
     set, so at most n less the needed overlap may come before it.
     """
-    overlap = F.ceil(F.lit(percent) * (F.col(f"{a}.n") + F.col(f"{b}.n")) / (100 + percent))
-    return (F.col(f"{a}.at") <= F.col(f"{a}.n") - overlap) & (F.col(f"{b}.at") <= F.col(f"{b}.n") - overlap)
+    overlap = F.ceil(F.lit(percent) * (a["n"] + b["n"]) / (100 + percent))
+    return (a["at"] <= a["n"] - overlap) & (b["at"] <= b["n"] - overlap)
 
 
 def _pair(a: str, b: str) -> list[Column]:
-    return [F.least(f"{a}.set", f"{b}.set").alias("a"), F.greatest(f"{a}.set", f"{b}.set").alias("b")]
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
 def _first_document() -> Column:
@@ -149,32 +150,36 @@ def _first_document() -> Column:
 
 
 def _distinct_sets(outlines: DataFrame) -> DataFrame:
-    """One row per set: its outline and, as ``first``, the document that stands for it.
+    """One row per set: a number for it, its outline and, as ``first``, the document that stands for it.
 
     Documents with the same set thus cost one posting, and never fill the places of pivots.
     """
     outline_of = [F.first(c).alias(c) for c in ("n", "rare", "common", *_EXTRA_NAMES)]
-    return outlines.groupBy("set").agg(F.min(_first_document()).alias("first"), *outline_of)
+    sets = outlines.groupBy("signature").agg(F.min(_first_document()).alias("first"), *outline_of)
+    return sets.withColumn("set", F.monotonically_increasing_id())
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
-    """Every set that shares a prefix shingle of the first order with another: shingle, own, pivots and repeated.
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
+    """Every set that shares a prefix shingle of the first order with another: shingle, set, n, at, pivots and repeated.
 
-    ``own`` and each of ``pivots`` hold set, n (its size) and at (the shingle's place in
-    it). The holders of a common shingle are dealt out to several parts with
-    pivots of their own; the first of these then meet each other's, in rows marked as repeated.
+    n is the set's size, at the shingle's place in it, and ``pivots`` the few
+    sets to compare it with at first. The holders of a common shingle are dealt
+    out to several parts with pivots of their own; the first of these then meet
+    each other's, in rows marked as repeated.
     """
     rare = sets.select("set", "n", F.lit(0).alias("before"), F.posexplode("rare").alias("at", "shingle"), F.lit(-1).alias("part"))
     part = F.pmod(F.xxhash64("set"), F.lit(_SALTS)).cast("int").alias("part")
     common = sets.select("set", "n", F.size("rare").alias("before"), F.posexplode("common").alias("at", "shingle"), part)
-    own = F.struct("set", "n", (F.col("at") + F.col("before")).alias("at")).alias("own")
-    met = _with_pivots(rare.unionByName(common).select("shingle", "part", own), ["shingle", "part"])
-    alone = F.col("last") & (F.col("own.set") == F.col("pivots")[0]["set"])
-    pivots = met.where((F.col("part") >= 0) & (F.col("own.set") == F.col("pivots")[0]["set"])).select("shingle", "own")
-    pivots = _with_pivots(pivots, ["shingle"])
-    columns = ["shingle", "own", "pivots"]
+    posted = rare.unionByName(common).select("shingle", "part", "set", "n", (F.col("at") + F.col("before")).alias("at"))
+    met = _with_pivots(posted, ["shingle", "part"])
+    alone = F.col("last") & (F.col("set") == F.col("pivots")[0]["set"])
+    leaders = met.where((F.col("part") >= 0) & (F.col("set") == F.col("pivots")[0]["set"])).select("shingle", "set", "n", "at")
+    own = F.struct("set", "n", "at")
+    near = F.filter("pivots", lambda p: (p["set"] != own["set"]) & _may_be_similar(own, p, percent))
+    near = F.transform(near, lambda p: p["set"]).alias("pivots")
+    columns = ["shingle", "set", "n", "at", near]
     once = met.where((F.col("part") >= 0) | ~alone).select(*columns, F.lit(False).alias("repeated"))
-    return once.unionByName(pivots.where(~alone).select(*columns, F.lit(True).alias("repeated")))
+    return once.unionByName(_with_pivots(leaders, ["shingle"]).where(~alone).select(*columns, F.lit(True).alias("repeated")))
 
 
 def _with_pivots(posted: DataFrame, keys: list[str]) -> DataFrame:
@@ -183,47 +188,65 @@ def _with_pivots(posted: DataFrame, keys: list[str]) -> DataFrame:
     First come sets with few shingles rarer than this one: they have little
     that the others lack, so they lie in the middle of a group.
     """
-    drawn = Window.partitionBy(*keys).orderBy("own.at", F.xxhash64("own.set", "shingle"), "own.set")
+    drawn = Window.partitionBy(*keys).orderBy("at", F.xxhash64("set", "shingle"), "set")
     so_far = drawn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = posted.repartition(*keys).withColumn("own", F.struct("set", "n", "at"))  # built after the shuffle, to keep that slim
     first = F.array_compact(F.array(*(F.nth_value("own", i + 1).over(so_far) for i in range(_PIVOTS))))
-    return posted.withColumns({"pivots": first, "last": F.lead("shingle").over(drawn).isNull()})
-
-
-def _both_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the other columns of ``sets`` for either side, named with _a and _b."""
-    names = [c for c in sets.columns if c != "set"]
-    sides = [sets.select(F.col("set").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in names)) for side in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b")
+    return own.withColumns({"pivots": first, "last": F.lead("shingle").over(drawn).isNull()}).drop("own")
 
 
 def _links(met: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs (a, b) of ``met`` that pass the filters of the further orders and then are similar on their full sets."""
-    passed = _both_sides(met.select("a", "b").distinct(), sets.select("set", *_EXTRA_NAMES))
+    passed = met.select("a", "b").distinct()
+    for side in "ab":
+        passed = passed.join(sets.select(F.col("set").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in _EXTRA_NAMES)), side)
     for name in _EXTRA_NAMES:
         passed = passed.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
     passed = write_and_read(passed.select("a", "b"), f"{folder}/passed")
+    return write_and_read(_similar(passed, sets, texts, size, percent, folder), f"{folder}/links")
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (part,) in small_parts(batches):
-            yield _batch(["set", "shingles"], ((_signature(s), s.view(np.int64)) for s in shingle_sets(part, size)))
 
-    sides = passed.select(F.col("a").alias("set")).unionByName(passed.select(F.col("b").alias("set"))).distinct()
-    holders = write_and_read(sets.join(sides, "set", "left_semi").select("first.doc_id"), f"{folder}/holders")
-    if holders.count() <= _BROADCAST_IDS:
-        holders = F.broadcast(holders)
-    held = texts.where("text is not null").join(holders, texts["doc_id"].eqNullSafe(holders["doc_id"]), "left_semi")
-    whole = held.select("text").mapInArrow(whole_sets, "set binary, shingles array<long>").dropDuplicates(["set"])
-    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    either = F.size("shingles_a") + F.size("shingles_b") - both
-    similar = _both_sides(passed, whole).where(both * 100 >= either * percent)
-    return write_and_read(similar.select("a", "b"), f"{folder}/links")
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """The ``pairs`` whose full sets are similar.
+
+    All sets that are compared with b travel to one task, as texts, and b
+    once before them; a b with many pairs is sent to several tasks.
+    """
+    busy = pairs.groupBy("b").count().where(F.col("count") > _COMPARED)
+    share = F.pmod(F.xxhash64("a"), F.ceil(F.coalesce("count", F.lit(1)) / _COMPARED)).cast("int").alias("share")
+    dealt = pairs.join(busy, "b", "left").select("a", "b", share)
+    trips = dealt.select(F.col("a").alias("set"), "b", "share", F.lit(1).alias("turn"))
+    trips = trips.unionByName(dealt.select(F.col("b").alias("set"), "b", "share", F.lit(0).alias("turn")).distinct())
+    trips = trips.join(sets.select("set", F.col("first.doc_id").alias("of"), F.col("first.text_hash").alias("hash")), "set")
+    trips = write_and_read(trips, f"{folder}/trips")
+    if trips.count() <= _BROADCAST_ROWS:
+        trips = F.broadcast(trips)
+    own = F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("hash"))
+    sent = texts.where("text is not null").join(trips, own).select("b", "share", "turn", "set", "text")
+    sent = sent.repartition("b", "share").sortWithinPartitions("b", "share", "turn")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        other = None
+        for leaders, _, turns, own, part in small_parts(batches):
+            found = []
+            for b, turn, a, shingles in zip(leaders, turns, own, shingle_sets(part, size)):
+                if turn == 0:
+                    other = shingles
+                    continue
+                both = len(np.intersect1d(shingles, other, assume_unique=True))
+                if both * 100 >= (len(shingles) + len(other) - both) * percent:
+                    found.append((a, b))
+            if found:
+                yield _batch(["a", "b"], found)
+
+    return sent.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The group of every row of ``docs`` (doc_id, text).
 
-    Columns: doc_id, n_shingles, component_id, text_hash (MD5) and stays,
-    which holds for one document of each group.
+    Columns: doc_id, n_shingles, component_id, text_hash (``xxhash64``) and
+    stays, which holds for one document of each group.
 
     Two texts are linked when their sets of ``size``-word shingles have a
     Jaccard similarity of at least ``percent`` hundredths; groups are what
@@ -239,36 +262,36 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     sketch, usual = spark.sparkContext.broadcast(counts), float(np.median(counts))
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "text_hash", "set", "n", "rare", "common", *_EXTRA_NAMES]
-    fields = f"doc_id {id_type}, text_hash string, set binary, n long, rare array<long>, common array<long>"
+    names = ["doc_id", "text_hash", "signature", "n", "rare", "common", *_EXTRA_NAMES]
+    fields = f"doc_id {id_type}, text_hash long, signature binary, n long, rare array<long>, common array<long>"
 
     def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, hashes, part in small_parts(batches):
             found = (outline(s, sketch.value, usual, percent) for s in shingle_sets(part, size))
             yield _batch(names, ((i, h, *o) for i, h, o in zip(ids, hashes, found)))
 
-    outlines = texts.select("doc_id", F.md5("text"), "text").mapInArrow(outlined, ", ".join([fields, *(f"{x} array<smallint>" for x in _EXTRA_NAMES)]))
+    outlines = texts.select("doc_id", F.xxhash64("text"), "text").mapInArrow(outlined, ", ".join([fields, *(f"{x} array<smallint>" for x in _EXTRA_NAMES)]))
     outlines = write_and_read(outlines, f"{folder}/outlines")
     sets = write_and_read(_distinct_sets(outlines), f"{folder}/sets")
-    met = write_and_read(_meetings(sets), f"{folder}/met")
+    met = write_and_read(_meetings(sets, percent), f"{folder}/met")
 
-    near_pivot = met.select("own", F.explode("pivots").alias("pivot")).where(F.col("own.set") != F.col("pivot.set")).where(_may_be_similar("own", "pivot", percent))
-    links = _links(near_pivot.select(*_pair("own", "pivot")), sets, texts, size, percent, f"{folder}/pivots")
+    near_pivot = met.select("set", F.explode("pivots").alias("pivot"))
+    links = _links(near_pivot.select(*_pair("set", "pivot")), sets, texts, size, percent, f"{folder}/pivots")
     roots = components(links, f"{folder}/pivot-components")
-    apart = met.where("not repeated").select("shingle", "own")
+    apart = met.where("not repeated").select("shingle", F.struct("set", "n", "at").alias("own"))
     for part, early in (("share", True), ("others", False)):
         apart = write_and_read(_several_components(apart, roots), f"{folder}/{part}-apart")
         more = _links(_between_components(apart, early, percent), sets, texts, size, percent, f"{folder}/{part}")
         if not more.isEmpty():
-            links = links.unionByName(more)
-            roots = components(links, f"{folder}/{part}-components")
+            known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            roots = components(known.unionByName(more), f"{folder}/{part}-components")
 
     root = F.coalesce("root", "set").alias("root")
-    rooted = sets.join(roots.withColumnRenamed("node", "set"), "set", "left").select("set", "first", root)
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("keeper")), "root").select("set", "keeper")
+    rooted = sets.join(roots.withColumnRenamed("node", "set"), "set", "left").select("signature", "first", root)
+    groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("keeper")), "root").select("signature", "keeper")
     empty = F.col("n") == 0
     same = F.struct("doc_id", "text_hash").eqNullSafe(F.struct("keeper.doc_id", "keeper.text_hash"))
-    return outlines.select("doc_id", "text_hash", "set", "n").join(groups, "set").select(
+    return outlines.select("doc_id", "text_hash", "signature", "n").join(groups, "signature").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
         F.when(empty, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("component_id"),
@@ -279,11 +302,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text, ...) with one document of each group of near duplicates, all columns kept."""
-    gone = near_duplicate_groups(docs, size, percent).where("not stays").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.md5("text").eqNullSafe(F.col("_hash"))
-    return docs.join(gone.distinct(), same, "left_anti")
+    gone = near_duplicate_groups(docs, size, percent).where("not stays").select(F.col("doc_id").alias("id"), "text_hash").distinct()
+    whole = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    return whole.join(gone, same, "left_anti").select("row.*")
 
 
 def _several_components(met: DataFrame, roots: DataFrame) -> DataFrame:
@@ -305,6 +327,6 @@ def _between_components(split: DataFrame, early: bool, percent: int) -> DataFram
     outside = split.where("root != largest").select("shingle", "largest", F.col("own").alias("one"), F.col("root").alias("one_root"))
     others = split.select("shingle", F.col("own").alias("other"), F.col("root").alias("other_root"))
     once = (F.col("other_root") == F.col("largest")) | (F.col("one.set") < F.col("other.set"))
-    in_turn = (F.pmod(F.xxhash64(*_pair("one", "other")), F.lit(_SHARE)) == 0) == F.lit(early)
-    apart = once & in_turn & (F.col("one_root") != F.col("other_root")) & _may_be_similar("one", "other", percent)
-    return outside.join(others, "shingle").where(apart).select(*_pair("one", "other"))
+    in_turn = (F.pmod(F.xxhash64(*_pair("one.set", "other.set")), F.lit(_SHARE)) == 0) == F.lit(early)
+    apart = once & in_turn & (F.col("one_root") != F.col("other_root")) & _may_be_similar(F.col("one"), F.col("other"), percent)
+    return outside.join(others, "shingle").where(apart).select(*_pair("one.set", "other.set"))

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from pluvium.llm import language
 from pluvium.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from pluvium.llm.language import identify_language, learn_profiles
 from pluvium.llm.mixing import draw_mix, fill_targets, mix_sources
@@ -114,6 +115,31 @@ def test_mix_reaches_its_targets(spark):
     assert mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_longer_documents_are_likelier_to_be_drawn(spark):
+    # Source b comes second and gets two sevenths of all words, less than it has.
+    rows = [(i, words(5 if i % 2 else 50, i), "b") for i in range(2000)] + [(5000 + i, words(30, i), "a") for i in range(1000)]
+    own = [r for r in mix_sources(spark.createDataFrame(rows, DOCS)).collect() if r["source"] == "b"]
+    short, long = (sum(r["taken"] > 0 for r in own if r["size"] == n) for n in (5, 50))
+    assert 2 * short < long < 1000 and sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], abs=1)
+
+
+@pytest.mark.parametrize("operator", [drop_exact_duplicates, drop_near_duplicates, draw_mix])
+def test_columns_that_clash_with_internal_names_come_out_unchanged(spark, operator):
+    names = "size target taken row was_null _id _hash _text _row _source _copy id text_hash others".split()
+    own = {f"mine {name}" for name in names}
+    docs = spark.createDataFrame([(i, words(30, i), "s", *(f"mine {name}" for name in names)) for i in range(6)], DOCS + "".join(f", {n} string" for n in names))
+    got = operator(docs)
+    assert got.columns == docs.columns
+    assert [own] * 6 == [set(list(r)[3:]) for r in got.collect()]
+
+
+def test_long_words_are_not_cut_apart(monkeypatch):
+    text = "a " + "abcdefghijklmnopqrstuvwxyz" * 2 + " b"
+    whole = language.ngrams(text)
+    monkeypatch.setattr(language, "_SEGMENT", 5)
+    assert all((a == b).all() for a, b in zip(whole, language.ngrams(text)))
+
+
 def brute_force_groups(rows, size, percent):
     sets = []
     for _, text in rows:
