@@ -11,7 +11,7 @@ from pluvium.operators.cities import attach_city_id
 from pluvium.schema import RAW_COLUMNS
 
 
-def city_rows(raw: DataFrame, cities: DataFrame, every: str = "10 minutes") -> DataFrame:
+def city_rows(raw: DataFrame, cities: DataFrame, every: str = "10 minutes", names_from: DataFrame | None = None) -> DataFrame:
     """Distinct raw rows of known cities with their ``bucket``, co-located by (city_id, bucket).
 
     The city lookup is a broadcast join; the one shuffle hash-partitions the
@@ -21,20 +21,20 @@ def city_rows(raw: DataFrame, cities: DataFrame, every: str = "10 minutes") -> D
     fine-grained, so a city holding a large share of the rows still spreads
     over many tasks. Rows whose time does not parse are dropped.
     """
-    rows = attach_city_id(raw.select(*RAW_COLUMNS), cities, how="inner")
+    rows = attach_city_id(raw.select(*RAW_COLUMNS), cities, how="inner", names_from=names_from)
     rows = rows.select(
         *RAW_COLUMNS, "city_id", slot_start(parse_iso_time("fechaobservacion"), every).alias("bucket")
     )
     return rows.repartition("city_id", "bucket").distinct()
 
 
-def city_readings(raw: DataFrame, cities: DataFrame) -> DataFrame:
+def city_readings(raw: DataFrame, cities: DataFrame, names_from: DataFrame | None = None) -> DataFrame:
     """Distinct raw rows matched to a city, typed for bucketing.
 
     Columns: city_id, bucket, ts, value (NaN as NULL), lat, lon, station.
     Rows whose city matches nothing, or whose time does not parse, are dropped.
     """
-    return typed_city_rows(city_rows(raw, cities))
+    return typed_city_rows(city_rows(raw, cities, names_from=names_from))
 
 
 def typed_city_rows(rows: DataFrame) -> DataFrame:
@@ -82,9 +82,9 @@ def bucket_city_readings(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_series(raw: DataFrame, cities: DataFrame) -> DataFrame:
-    """Raw readings to one 10-minute rain series per city."""
-    return bucket_city_readings(city_readings(raw, cities))
+def clean_series(raw: DataFrame, cities: DataFrame, names_from: DataFrame | None = None) -> DataFrame:
+    """Raw readings to one 10-minute rain series per city; ``names_from`` as for ``attach_city_id``."""
+    return bucket_city_readings(city_readings(raw, cities, names_from))
 
 
 def station_buckets(raw: DataFrame, every: str = "10 minutes") -> DataFrame:

@@ -37,13 +37,15 @@ def spelling_table(rows: DataFrame, cities: DataFrame, name_col: str = "municipi
     return spellings.join(dim, "normalized", "left")
 
 
-def attach_city_id(rows: DataFrame, cities: DataFrame, name_col: str = "municipio", how: str = "inner") -> DataFrame:
+def attach_city_id(rows: DataFrame, cities: DataFrame, name_col: str = "municipio", how: str = "inner",
+                   names_from: DataFrame | None = None) -> DataFrame:
     """Add city_id (and ``city_normalized``) to ``rows`` by their city spelling.
 
     ``how='inner'`` drops rows whose spelling matches no city; ``'left'`` keeps
-    them with a NULL city_id.
+    them with a NULL city_id. Spellings are read from ``names_from`` if given:
+    a table that holds all of them and is cheaper to read than ``rows``.
     """
-    lookup = broadcast_if_small(spelling_table(rows, cities, name_col))
+    lookup = broadcast_if_small(spelling_table(rows if names_from is None else names_from, cities, name_col))
     lookup = lookup.select(
         F.col("spelling").alias(name_col),
         F.col("normalized").alias("city_normalized"),

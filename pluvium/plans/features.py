@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pluvium.operators import features as ops
 from pluvium.operators import sequences
+from pluvium.operators.drift import input_drift
 from pluvium.operators.buckets import hourly_rain
 from pluvium.plans import settings
 from pluvium.plans.readings import clean_series
@@ -74,6 +75,11 @@ def training_features(spark: SparkSession, root: str, out: str | None = None,
     return scaled_training_table(hourly, stats, cutoff)
 
 
+def input_drift_report(spark: SparkSession, root: str, cutoff=settings.TRAIN_CUTOFF) -> DataFrame:
+    """How far each month's model inputs have moved from the training rows, to tell when to retrain."""
+    return input_drift(hourly_table(spark, root), MODEL_INPUTS, cutoff)
+
+
 def holdout_table(hourly: DataFrame, stats: DataFrame, start=settings.HOLDOUT_START) -> DataFrame:
     """Complete hold-out rows from ``start`` on, scaled with the given statistics, with period."""
     rows = ops.complete_rows(hourly.where(F.col("hour") >= ntz_literal(start)))

@@ -149,3 +149,25 @@ def test_unreadable_commit_log_raises(spark, scratch):
         f.write("corrupted on purpose for this test")
     with pytest.raises(Exception, match="part-0"):
         read_landed(table).collect()
+
+
+def test_refetch_plan_finds_missing_pages_and_cut_edges(spark):
+    # Made-up captures with pages of two records, named by their times.
+    import json
+
+    from pluvium.sources.pages import refetch_plan
+
+    def page(n, city, offset, times, status=200, attempt=1):
+        body = None if times is None else json.dumps([{"fechaobservacion": t, "valorobservado": "1"} for t in times])
+        return (n, city, offset, 2, attempt, status, None, body)
+
+    rows = [
+        page(1, "A", 0, ["t1", "t2"]), page(2, "A", 2, ["t2", "t3"]), page(3, "A", 4, None, 500), page(4, "A", 6, ["t6", "t7"]),
+        page(5, "A", 8, []), page(6, "A", 10, None, 500),  # nothing is wanted after the empty page
+        page(7, "B", 0, None, 429), page(8, "C", 0, None, 500), page(9, "C", 0, ["u1"], attempt=2), page(9, "C", 0, ["u1"], attempt=2),
+    ]
+    ddl = "request_id bigint, municipio string, page_offset bigint, page_limit int, attempt int, status int, fetched_at timestamp_ntz, body string"
+    got = {tuple(r) for r in refetch_plan(spark.createDataFrame(rows, ddl)).collect()}
+    assert got == {
+        ("A", 2, "edge", "t2", "t2"), ("A", 4, "missing", "t3", "t6"), ("B", 0, "missing", None, None), ("C", 2, "missing", "u1", None),
+    }
