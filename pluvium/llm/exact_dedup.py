@@ -1,8 +1,9 @@
 """Exact de-duplication by 128-bit content hash, with a byte comparison inside each group.
 
 Everything runs in built-in DataFrame operations. Groups are aggregated on
-the map side before any shuffle, so a text with any number of copies never
-meets in one task.
+the map side before any shuffle, and rows learn their group's choice from a
+broadcast table if the group is large, so a text with any number of copies
+never meets in one task.
 """
 
 from __future__ import annotations
@@ -18,14 +19,24 @@ def content_hash(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def _settle(rows: DataFrame, keys: list[str], keep_largest: bool) -> DataFrame:
-    """Choose the row that stays among the rows that agree on ``keys``."""
+_LARGE_SHARE = 1000  # a group of more than this part of all rows is large; there are fewer such groups than this
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Join each row to its group: large groups, fewer than a thousand, by broadcast and all others by shuffle."""
+    large = F.broadcast(groups.where(F.col("group_size") * _LARGE_SHARE > rows.count()))
+    small = rows.join(large.select(*keys), keys, "left_anti").join(groups, keys)
+    return rows.join(large, keys).unionByName(small)
+
+
+def _settle(rows: DataFrame, keys: list[str], keep_largest: bool, folder: str) -> DataFrame:
+    """Choose the row that stays among the rows that agree on ``keys``; ``folder`` takes the groups."""
     if keep_largest:
         choice = F.max(F.struct("doc_id", (-F.col("row")).alias("row")))
     else:
         choice = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row"))
     groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_size"), choice.alias("choice"))
-    return rows.join(groups, keys).select(
+    return _with_groups(rows, write_and_read(groups, folder), keys).select(
         "doc_id",
         F.col("choice.doc_id").alias("keep_id"),
         "group_size",
@@ -58,13 +69,13 @@ def exact_duplicates(docs: DataFrame, keep_largest: bool = False, hashed=content
     mixed = texts.groupBy("hash").agg(F.min("text").alias("least"), F.max("text").alias("most")).where("least != most")
     mixed = write_and_read(mixed.select("hash"), f"{folder}/collisions")
     if mixed.isEmpty():
-        return _settle(rows, ["hash"], keep_largest)
+        return _settle(rows, ["hash"], keep_largest, f"{folder}/groups")
     collided = texts.join(mixed, "hash", "left_semi").select(
         "doc_id", "hash", "text", F.monotonically_increasing_id().alias("row"), digest
     )
     collided = write_and_read(collided, f"{folder}/collided")
-    apart = _settle(rows.join(mixed, "hash", "left_anti"), ["hash"], keep_largest)
-    return apart.unionByName(_settle(collided, ["hash", "text"], keep_largest))
+    apart = _settle(rows.join(mixed, "hash", "left_anti"), ["hash"], keep_largest, f"{folder}/groups")
+    return apart.unionByName(_settle(collided, ["hash", "text"], keep_largest, f"{folder}/collided-groups"))
 
 
 def drop_exact_duplicates(docs: DataFrame, keep_largest: bool = False, hashed=content_hash) -> DataFrame:

@@ -48,7 +48,10 @@ def test_cached_ids_equal_the_tokenizers_library(name):
 def test_token_counts_equal_the_model(spark):
     with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    counter = WordCounter(model, frequent_words(model), cached_words=3)
+    docs = spark.createDataFrame([("the cat saw the dog " * 50,), (None,), ("",), ("the rare",)], "text string")
+    frequent = frequent_words(docs, model)
+    assert frequent.keys() == {b" the", b" cat", b" saw", b" dog", b" rare"} and frequent_words(docs.limit(0), model) == {}
+    counter = WordCounter(model, frequent, cached_words=3)
     assert list(counter.count(ODD)) == [len(ids) for ids in counter.processor.encode(ODD)]
     got = count_tokens(odd_docs(spark), tokenizer_path("piece_bpe_32k.model"), limit=100).collect()
     assert [(r["n_bytes"], r["n_tokens"]) for r in got if not r["text"]] == [(0, 0)] * 3
@@ -176,3 +179,10 @@ def test_near_duplicates_equal_brute_force(spark):
 def test_near_duplicates_take_odd_and_empty_tables(spark):
     assert near_duplicate_groups(odd_docs(spark)).count() == 6
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_large_groups_of_copies_join_like_small_ones(spark):
+    rows = [(i, "one text") for i in range(1500)] + [(i, f"text {i // 2}") for i in range(1500, 3500)]
+    got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), keep_largest=True).collect()}
+    assert len(got) == 3500 and all(got[i] == (1499, 1500, i == 1499) for i in range(1500))
+    assert all(got[i] == (i | 1, 2, i % 2 == 1) for i in range(1500, 3500))
