@@ -154,10 +154,10 @@ def weigh(docs: DataFrame, gains: np.ndarray, max_words: int) -> DataFrame:
     return rows.mapInArrow(score, f"doc_id {id_type}, n_features long, n_words long, weight long")
 
 
-def rank_highest(scored: DataFrame, eligible: Column, count_of: float, folder: str) -> DataFrame:
+def rank_highest(scored: DataFrame, eligible: Column, percent: int, folder: str) -> DataFrame:
     """Add ``rank`` (1, 2, ...) to the rows with the highest ``score``; all others get null.
 
-    Ranked is the share ``count_of`` of the rows that are ``eligible``, rounded
+    Ranked are ``percent`` hundredths of the rows that are ``eligible``, rounded
     down. Ties go to the smaller doc_id, a null one counting as the largest.
     """
     order = [F.desc("score"), F.asc_nulls_last("doc_id"), F.asc("weight"), F.asc("n_features")]
@@ -165,7 +165,7 @@ def rank_highest(scored: DataFrame, eligible: Column, count_of: float, folder: s
     runs = write_and_read(runs.withColumn("place", F.monotonically_increasing_id() % _PLACES), f"{folder}/runs")
     candidates = runs.where("eligible")
     total = candidates.count()
-    drawn = math.floor(count_of * total)
+    drawn = percent * total // 100
     distance = -(-total // _SAMPLES) or 1
     sample = candidates.where(F.col("place") % distance == distance // 2).select("score", "doc_id").collect()
     places = sorted((-r["score"], r["doc_id"] is None, r["doc_id"]) for r in sample)
@@ -213,5 +213,5 @@ def resample(
     )
     scored = weigh(docs, gains, max_words).withColumn("score", F.col("weight") + _noise(F.col("doc_id"), seed))
     folder = fresh_dir(docs.sparkSession, "importance")
-    ranked = rank_highest(scored, F.col("n_words") >= min_words, percent / 100, folder)
+    ranked = rank_highest(scored, F.col("n_words") >= min_words, percent, folder)
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")

@@ -39,7 +39,7 @@ def fill_targets(sizes: Sequence[int], weights: Sequence[float], max_copies: flo
         unit = left / sum(weights[i] for i in still_open)
         full = {i for i in still_open if unit * weights[i] >= max_copies * sizes[i]}
         for i in full or still_open:
-            targets[i] = max_copies * sizes[i] if full else unit * weights[i]
+            targets[i] = float(max_copies * sizes[i]) if full else unit * weights[i]
             left -= targets[i]
         still_open = still_open - full if full else set()
     return targets

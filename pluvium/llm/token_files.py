@@ -37,6 +37,7 @@ FOOTER_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _MANIFEST = "path string, part long, documents long, tokens long"
+_READ_BYTES = 8 << 20  # neighbouring frames are fetched together up to this size
 
 
 def _file_system(path: str):
@@ -91,15 +92,26 @@ def read_file(path: str, wanted: set[int] | None = None) -> Iterator[tuple[int |
         n = count - 1
         index = f.read_at(9 * n, int(ends[-1]) - 9 * n)
         keys, known = np.frombuffer(index[: 8 * n], dtype="<i8").tolist(), index[8 * n :]
-        for i, key in enumerate(keys):
-            key = key if known[i] else None
-            if wanted is not None and key not in wanted:
-                continue
-            frame = f.read_at(int(entries["packed"][i]), int(ends[i] - entries["packed"][i]))
+        keys = [key if there else None for key, there in zip(keys, known)]
+        chosen = [i for i, key in enumerate(keys) if wanted is None or key in wanted]
+        for i, frame in _frames(f, chosen, ends - entries["packed"], ends):
             ids = decompressor.decompress(frame, max_output_size=int(entries["size"][i]))
             if checksum(ids) != entries["checksum"][i]:
-                raise ValueError(f"{path}: the ids of document {key} are damaged")
-            yield key, int(starts[i]), ids
+                raise ValueError(f"{path}: the ids of document {keys[i]} are damaged")
+            yield keys[i], int(starts[i]), ids
+
+
+def _frames(f: pa.NativeFile, chosen: list[int], begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, memoryview]]:
+    """The chosen frames of an open file in order; frames that lie side by side share a read."""
+    at = 0
+    while at < len(chosen):
+        begin, stop = int(begins[chosen[at]]), at + 1
+        while stop < len(chosen) and chosen[stop] == chosen[stop - 1] + 1 and ends[chosen[stop]] - begin <= _READ_BYTES:
+            stop += 1
+        block = memoryview(f.read_at(int(ends[chosen[stop - 1]]) - begin, begin))
+        for i in chosen[at:stop]:
+            yield i, block[int(begins[i]) - begin : int(ends[i]) - begin]
+        at = stop
 
 
 def write_token_files(
