@@ -23,13 +23,19 @@ def slot_start(ts: str | Column, every: str = "10 minutes") -> Column:
 
     Intervals are aligned to the epoch, so 10-minute slots are aligned to whole
     hours. The time zone of the session plays no part for timestamp_ntz input.
+    Rows without a time are dropped.
     """
     return F.window(_col(ts), every).start
 
 
 def hour_start(ts: str | Column) -> Column:
-    """``ts`` truncated to the whole hour, staying timestamp_ntz."""
-    return slot_start(ts, "1 hour")
+    """``ts`` truncated to the whole hour, staying timestamp_ntz.
+
+    Plain arithmetic: a time window would add a filter on ``ts``, which the
+    optimizer moves down to the scan and computes there once more.
+    """
+    ts = _col(ts)
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))
 
 
 def period_label(ts: str | Column) -> Column:
