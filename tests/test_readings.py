@@ -100,3 +100,13 @@ def test_forecaster_is_not_loaded_with_other_inputs_or_without_statistics(spark,
     save_scaler(stats.limit(0), f"{scratch}/no-statistics")
     with pytest.raises(ValueError, match="statistics"):
         load_forecaster(spark, f"{scratch}/no-statistics")
+
+
+def test_filtering_typed_readings_parses_each_value_only_once_more(spark):
+    from pluvium.operators.readings import typed_readings, usable_readings
+
+    raw = raw_frame(spark, [reading("2024-01-01T00:00:00.000", "1e999"), reading("2024-01-01T00:00:00.000", " NaN")])
+    usable = usable_readings(typed_readings(raw))
+    assert [r["valor"] for r in usable.collect()] == [float("inf")]
+    parse = typed_readings(raw).select("valor")._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(valorobservado")
+    assert usable.select("valor")._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(valorobservado") <= 2 * parse
