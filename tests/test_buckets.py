@@ -73,3 +73,17 @@ def test_station_buckets_count_values(spark):
     raw = raw_frame(spark, [row, row, reading("2024-01-01T00:03:00.000", "bad"), reading("2024-01-01T00:11:00.000", "x")])
     got = {r["bucket_start"]: (r["readings"], r["precipitacion"]) for r in station_buckets(raw).collect()}
     assert got == {dt.datetime(2024, 1, 1, 0, 0): (1, 1.0), dt.datetime(2024, 1, 1, 0, 10): (0, None)}
+
+
+def test_cleaning_tells_rows_apart_without_shuffling_their_text(spark):
+    # Made-up readings that differ only in where a value is missing, or in how the same value is written.
+    raw = raw_frame(spark, [
+        reading("2024-01-01T00:00:00.000", "1.0", lat="1.0", lon=None),
+        reading("2024-01-01T00:00:00.000", "1.0", lat=None, lon="1.0"),
+        reading("2024-01-01T00:00:00.000", "1.00"),
+        reading("2024-01-01T00:00:00.000", "1.00"),
+    ])
+    series = clean_series(raw, cities_frame(spark))
+    assert [r["precipitacion"] for r in series.collect()] == [3.0]
+    shuffles = series._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[0]
+    assert "nombreestacion" not in shuffles
