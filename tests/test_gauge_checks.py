@@ -130,3 +130,14 @@ def test_stored_tables_give_whole_reports(spark, data_root):
     offsets = plans.weather_clock_offset(spark, folder).collect()
     cities = {r["city_id"] for r in tables.cities(spark, folder).collect()}
     assert offsets and {r["city_id"] for r in offsets} <= cities and len(offsets) % 25 == 0
+
+
+def test_rows_are_not_copied_for_every_neighbour(spark):
+    # Made-up rain of 12 gauges in one place over two slots: 24 rows, 66 pairs.
+    slots = [dt.datetime(2024, 1, 1, 0, m) for m in (0, 10)]
+    codes = [f"{i:02d}" for i in range(12)]
+    totals = spark.createDataFrame([(c, t, 1.0) for c in codes for t in slots], "codigoestacion string, bucket_start timestamp_ntz, precipitacion double")
+    pairs = spark.createDataFrame([(a, b, 1.0) for a in codes for b in codes if a < b], "station string, neighbour string, distance_km double")
+    got = checks.compare_neighbours(totals, pairs)
+    assert sorted((r["station"], r["neighbour"], r["shared_slots"]) for r in got.collect()) == [(a, b, 2) for a in codes for b in codes if a < b]
+    assert "hashpartitioning(neighbour" not in got._jdf.queryExecution().executedPlan().toString()
