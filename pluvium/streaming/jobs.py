@@ -3,7 +3,7 @@
 Each job reads its fact table as a file stream, processes it micro-batch by
 micro-batch with ``foreachBatch``, and returns the final table once every
 available file has been consumed. No watermark drops late rows: the
-distinct raw rows a batch brings are stored by bucket day, and the buckets
+readings a batch brings are stored by bucket month, and the buckets
 a batch touches are recomputed from every stored row of those buckets,
 so repeats across batches still count once and late rows update their
 bucket.
@@ -11,20 +11,24 @@ bucket.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvium.functions.calendar import hour_start, slot_start
-from pluvium.functions.parsing import parse_iso_time
+from pluvium.functions.calendar import hour_start
 from pluvium.operators import buckets, weather as wops
-from pluvium.operators.cities import attach_city_id
 from pluvium.plans.ingest import land, landed_table, read_landed
 from pluvium.runtime import broadcast_if_small, fresh_dir
-from pluvium.schema import ENRICHED_MEASURES, RAW_COLUMNS
+from pluvium.schema import ENRICHED_MEASURES
 from pluvium.sources import pages as pg
 from pluvium.sources import tables
-from pluvium.streaming.state import latest_per_key, read_batches, write_batch
+from pluvium.streaming.state import BATCH, latest_per_key, read_batches, write_batch
 
+STORED_SCHEMA = (
+    "city_id bigint, bucket timestamp_ntz, row_hash bigint, ts timestamp_ntz, value double, lat double, lon double, "
+    "placed boolean, station string"
+)
 SERIES_SCHEMA = "city_id bigint, fecha_observacion timestamp_ntz, precipitacion double, latitud double, longitud double"
 HOURLY_SCHEMA = (
     "city_id bigint, hour timestamp_ntz, precipitacion_h double, precipitacion_min double, "
@@ -53,44 +57,42 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 class ReadingStore:
-    """Distinct raw readings of every batch, matched to a city, stored by bucket day."""
+    """The readings of every batch, matched to a city and typed, stored by bucket month."""
 
     def __init__(self, spark: SparkSession, base: str, cities: DataFrame):
         self.spark = spark
         self.path = f"{base}/readings"
         self.cities = cities
 
-    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's readings; return the (city_id, bucket) pairs it touched."""
-        rows = attach_city_id(batch.select(*RAW_COLUMNS).distinct(), self.cities, how="inner")
-        rows = rows.select(
-            *RAW_COLUMNS, "city_id",
-            slot_start(parse_iso_time("fechaobservacion")).alias("bucket"),
-        )
-        rows = rows.withColumn("day", F.to_date("bucket"))
-        write_batch(rows, self.path, batch_id, ["day"])
-        return rows.select("city_id", "bucket", "day").distinct()
-
-    def buckets_of(self, touched: DataFrame) -> DataFrame:
-        """Clean 10-minute buckets recomputed from all stored rows of the touched buckets."""
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
-        stored = read_batches(self.spark, self.path).where(F.col("day").isin(days))
-        rows = stored.join(touched.select("city_id", "bucket"), ["city_id", "bucket"], "left_semi")
-        distinct = rows.select(*RAW_COLUMNS, "city_id", "bucket").repartition("city_id", "bucket").distinct()
-        typed = buckets.typed_city_rows(distinct)
-        return buckets.bucket_city_readings(typed)
+    def add(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
+        """Store the batch's readings; return the months they fall on."""
+        rows = buckets.city_rows(batch, self.cities).withColumn("month", F.trunc("bucket", "month"))
+        write_batch(rows, self.path, batch_id, ["month"], gather=False)  # files arrive in time order: a task has few months
+        return months_of(read_batches(self.spark, self.path, f"{STORED_SCHEMA}, month date"), batch_id)
+
+    def changed_buckets(self, batch_id: int, months: list[dt.date]) -> DataFrame:
+        """Clean 10-minute buckets that the batch has readings of, from all stored rows of these buckets.
+
+        Repeats are removed here, across batches, in the one shuffle that also
+        sums the buckets. A repeat counts as its latest batch's.
+        """
+        stored = read_batches(self.spark, self.path, f"{STORED_SCHEMA}, month date").where(F.col("month").isin(months)).drop("month")
+        rows = buckets.distinct_rows(stored, ["city_id", "bucket"])
+        return buckets.bucket_city_readings(rows, having=F.max(BATCH) == batch_id)
+
+
+def months_of(stored: DataFrame, batch_id: int) -> list[dt.date]:
+    """The months a batch has written to; they are folder names, so no rows are read."""
+    return [r["month"] for r in stored.where(F.col(BATCH) == batch_id).select("month").distinct().collect()]
 
 
 def _stream_readings(spark: SparkSession, root: str, base: str, on_buckets, files_per_batch=None) -> None:
-    store = ReadingStore(spark, base, tables.cities(spark, root).cache())
+    store = ReadingStore(spark, base, tables.cities(spark, root))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = store.add(batch, batch_id).cache()
-        if touched.isEmpty():
-            touched.unpersist()
-            return
-        on_buckets(store.buckets_of(touched), batch_id)
-        touched.unpersist()
+        months = store.add(batch, batch_id)
+        if months:
+            on_buckets(store.changed_buckets(batch_id, months), batch_id)
 
     run_to_end(table_stream(spark, root, tables.READINGS, files_per_batch), handle, f"{base}/_checkpoint")
 
@@ -109,16 +111,13 @@ def stream_clean_readings(spark: SparkSession, root: str, out: str | None = None
 
 
 def write_series(changed: DataFrame, path: str, batch_id: int) -> None:
-    """Write recomputed buckets under the batch, partitioned by bucket day."""
-    write_batch(changed.withColumn("day", F.to_date("fecha_observacion")), path, batch_id, ["day"])
+    """Write recomputed buckets under the batch, partitioned by bucket month."""
+    write_batch(changed.withColumn("month", F.trunc("fecha_observacion", "month")), path, batch_id, ["month"])
 
 
-def clean_series_table(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
-    """The current clean series: the latest version of every bucket, optionally of some days only."""
-    rows = read_batches(spark, path, SERIES_SCHEMA + ", day date")
-    if days is not None:
-        rows = rows.where(F.col("day").isin(days))
-    return latest_per_key(rows, ["city_id", "fecha_observacion"]).select(
+def clean_series_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current clean series: the latest version of every bucket."""
+    return latest_per_key(read_batches(spark, path, f"{SERIES_SCHEMA}, month date"), ["city_id", "fecha_observacion"]).select(
         "city_id", "fecha_observacion", "precipitacion", "latitud", "longitud"
     )
 
@@ -131,14 +130,14 @@ def stream_hourly_rain_totals(spark: SparkSession, root: str, out: str | None =
     hourly_path = f"{base}/hourly"
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.cache()
-        write_series(changed, series_path, batch_id)
-        hours = changed.select("city_id", hour_start("fecha_observacion").alias("hour")).distinct()
-        days = [r["day"] for r in changed.select(F.to_date("fecha_observacion").alias("day")).distinct().collect()]
-        current = clean_series_table(spark, series_path, days).withColumn("hour", hour_start("fecha_observacion"))
-        affected = current.join(hours, ["city_id", "hour"], "left_semi").drop("hour")
-        write_batch(buckets.hourly_rain(affected), hourly_path, batch_id)
-        changed.unpersist()
+        write_series(changed.drop("latitud", "longitud"), series_path, batch_id)
+        series = read_batches(spark, series_path, "city_id bigint, fecha_observacion timestamp_ntz, precipitacion double, month date")
+        current = series.where(F.col("month").isin(months_of(series, batch_id)))
+        hours = current.where(F.col(BATCH) == batch_id).select("city_id", hour_start("fecha_observacion").alias("hour")).distinct()
+        if not current.where(F.col(BATCH) != batch_id).isEmpty():
+            current = latest_per_key(current, ["city_id", "fecha_observacion"]).withColumn("hour", hour_start("fecha_observacion"))
+            current = current.join(hours, ["city_id", "hour"], "left_semi")
+        write_batch(buckets.hourly_rain(current), hourly_path, batch_id)
 
     _stream_readings(spark, root, base, upsert, files_per_batch)
     rows = read_batches(spark, hourly_path, HOURLY_SCHEMA)
@@ -159,21 +158,18 @@ def stream_enrich_series(spark: SparkSession, root: str, out: str | None = None,
     grid_path = f"{base}/grid"
     enriched_path = f"{base}/enriched"
     grid = wops.interpolate(wops.dedup_weather(tables.weather(spark, root)))
-    grid.write.mode("overwrite").partitionBy("city_id").parquet(grid_path)
+    grid.write.mode("overwrite").parquet(grid_path)
     grid = spark.read.schema(grid.schema).parquet(grid_path)
     columns = ["city_id", "time", *ENRICHED_MEASURES, "precipitacion"]
 
-    def enrich_slots(slots: DataFrame, gauge: DataFrame) -> DataFrame:
-        aligned = wops.align_gauge(slots, gauge)
-        return wops.reconcile(aligned).select(*columns)
+    def enrich_slots(gauge: DataFrame, how: str) -> DataFrame:
+        return wops.reconcile(wops.align_gauge(grid, gauge, how=how)).select(*columns)
 
     empty_gauge = spark.createDataFrame([], SERIES_SCHEMA)
-    write_batch(enrich_slots(grid, empty_gauge), enriched_path, -1)
+    write_batch(enrich_slots(empty_gauge, "left"), enriched_path, -1)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        keys = changed.select("city_id", F.col("fecha_observacion").alias("time"))
-        slots = grid.join(keys, ["city_id", "time"], "left_semi")
-        write_batch(enrich_slots(slots, changed), enriched_path, batch_id)
+        write_batch(enrich_slots(changed, "inner"), enriched_path, batch_id)
 
     _stream_readings(spark, root, base, upsert, files_per_batch)
     rows = read_batches(spark, enriched_path)

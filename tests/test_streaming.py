@@ -36,3 +36,9 @@ def test_stream_equals_batch_with_late_and_repeated_rows(spark, scratch):
     hourly = stream_hourly_rain_totals(spark, root, out=f"{scratch}/state2", files_per_batch=1)
     expected = hourly_rain(batch)
     assert compare([r.asDict() for r in hourly.collect()], [r.asDict() for r in expected.collect()], expected.columns) is None
+
+
+def test_streams_store_typed_readings_and_no_raw_text(spark, scratch):
+    stream_clean_readings(spark, landed_folder(spark, scratch), out=f"{scratch}/state")
+    stored = spark.read.parquet(f"{scratch}/state/readings").columns
+    assert "value" in stored and "nombreestacion" not in stored
