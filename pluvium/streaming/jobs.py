@@ -35,6 +35,9 @@ HOURLY_SCHEMA = (
     "precipitacion_max double, buckets int"
 )
 
+# Parquet is read some thousand rows at a time, too many for page bodies of up to a megabyte each.
+PAGES_PER_FILE = 100
+
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over the table ``name`` of ``root`` with its stored schema."""
@@ -180,8 +183,9 @@ def stream_ingest_pages(spark: SparkSession, root: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """Land each city's records once all its pages have arrived, as responses stream in.
 
-    Every batch stores its page rows; cities touched by the batch are
-    re-checked over all their stored pages, and the complete ones are landed.
+    Every batch stores its page rows where they are, in files of few pages, so
+    that tasks hold few bodies and share the parsing. Cities touched by the
+    batch are re-checked over all their stored pages, and the complete ones are landed.
     A city that was landed before gets a new version in place of the old, so
     late pages count and a replayed batch changes nothing.
     """
@@ -192,10 +196,10 @@ def stream_ingest_pages(spark: SparkSession, root: str, out: str | None = None,
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, pages_path, batch_id)
-        touched = batch.select("municipio").distinct()
-        stored = read_batches(spark, pages_path, ddl).drop("batch")
-        candidates = stored.join(broadcast_if_small(touched), "municipio", "left_semi")
+        write_batch(batch, pages_path, batch_id, gather=False, rows_per_file=PAGES_PER_FILE)
+        stored = read_batches(spark, pages_path, ddl)
+        touched = stored.where(F.col(BATCH) == batch_id).select("municipio").distinct()
+        candidates = stored.drop(BATCH).join(broadcast_if_small(touched), "municipio", "left_semi")
         ready = pg.ready_pages(pg.sized_pages(candidates))
         if not ready.isEmpty():
             land(table, candidates, ready)

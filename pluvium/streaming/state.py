@@ -11,14 +11,15 @@ from pluvium.sources.landing import write_dynamic_partitions
 BATCH = "batch"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None, gather: bool = True) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None, gather: bool = True,
+                rows_per_file: int = 0) -> None:
     """Write the rows a micro-batch produced under its own batch partition.
 
     Only the partitions of this batch are replaced, so a replayed batch
     writes exactly what it wrote before.
     """
     rows = df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
-    write_dynamic_partitions(rows, path, [BATCH] + list(partition_by or []), gather)
+    write_dynamic_partitions(rows, path, [BATCH] + list(partition_by or []), gather, rows_per_file)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

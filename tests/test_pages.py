@@ -142,6 +142,17 @@ def test_stream_lands_every_spelling_over_two_batches(spark, scratch):
     assert stream_ingest_pages(spark, root, files_per_batch=1).count() == 2 == ingest_api_pages(spark, root).count()
 
 
+def test_stream_stores_few_page_bodies_in_a_file(spark, scratch):
+    # Made-up captures: one city of 250 pages, more than one stored file should hold.
+    root = f"{scratch}/data"
+    rows = [("N", offset, 1, 1, 200, body(1)) for offset in range(249)] + [("N", 249, 1, 1, 200, "[]")]
+    captures = spark.createDataFrame([(i, *row[:5], None, row[5]) for i, row in enumerate(rows)], DDL)
+    captures.coalesce(1).write.parquet(f"{root}/api_pages.parquet")
+    assert stream_ingest_pages(spark, root, out=f"{scratch}/state").count() == 249
+    stored = spark.read.parquet(f"{scratch}/state/pages").groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in stored) == 250 and max(r["count"] for r in stored) <= 100
+
+
 def test_unreadable_commit_log_raises(spark, scratch):
     table = landed_table(spark, f"{scratch}/t")
     os.makedirs(table.log_path)
