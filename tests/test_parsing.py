@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from pluvium.functions import parsing
 from pluvium.functions.parsing import normalize_name, normalize_name_literal, parse_decimal, parse_iso_time
 from pluvium.operators.readings import null_counts
 from pluvium.schema import RAW_COLUMNS
@@ -29,6 +30,22 @@ def test_parse_iso_time(spark):
     assert got[2] is None and got[3] is None and got[4] is None
 
 
+def test_quick_checks_agree_with_the_patterns(spark):
+    # Made-up texts that a cast accepts, or that look like plain values at both ends.
+    numbers = ["0x1p3", "0X1P3", "1d", "1f", "5.e3", ".5", "5.", "1e5", "-75.1", "+5.0", "-.5", "1-2", "12"]
+    df = spark.createDataFrame([(t,) for t in numbers], "t string")
+    assert [r[0] for r in df.select(parse_decimal("t")).collect()] == [None] * 7 + [1e5, -75.1, 5.0, None, None, 12.0]
+    times = ["12024-3-05T14:20:00.000", "2024-03-05T14:20:0Z.000", "2024-03-05T14:20+01.000", "2024-3-005T14:20:00.000", "2024-03-05 14:20:00.000"]
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    assert [str(r[0]) for r in df.select(parse_iso_time("t")).collect()] == ["None"] * 4 + ["2024-03-05 14:20:00"]
+
+
+def test_usual_values_are_read_without_a_pattern(spark):
+    df = spark.createDataFrame([("2024-03-05T14:20:00.000", "0.4", "-75.1")], "t string, v string, x string")
+    quick = df.select(parsing._is_full_time(F.col("t")), parsing._is_plain(F.col("v")), parsing._is_plain(F.col("x")))
+    assert tuple(quick.first()) == (True, True, True)
+
+
 def test_times_with_a_zone_are_no_local_times(spark):
     zoned = ["2024-03-05T14:20:00 GMT0", "2024-03-05T14:20:00Z", "2024-03-05T14:20:00-05", "2024-03-05T14:20:00 UTC+1", "2024-03-05T14:20 "]
     df = spark.createDataFrame([(t,) for t in zoned], "t string")
