@@ -1,5 +1,6 @@
 import datetime as dt
 
+from pluvium.functions.calendar import hour_start, ntz_literal
 from pluvium.operators.buckets import clean_series, hourly_rain, station_buckets
 from tests.helpers import cities_frame, raw_frame, reading
 
@@ -87,3 +88,15 @@ def test_cleaning_tells_rows_apart_without_shuffling_their_text(spark):
     assert [r["precipitacion"] for r in series.collect()] == [3.0]
     shuffles = series._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[0]
     assert "nombreestacion" not in shuffles
+
+
+def test_conditions_on_the_time_do_not_parse_the_raw_text_again(spark):
+    # A made-up reading; only the plans are compared.
+    series = clean_series(raw_frame(spark, [reading("2025-01-01T00:00:00.000", "1.0")]), cities_frame(spark))
+    later = series.where(hour_start("fecha_observacion") >= ntz_literal(dt.datetime(2025, 1, 1)))
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(fechaobservacion")
+
+    assert later.count() == 1
+    assert parses(series) == parses(later) > 0
