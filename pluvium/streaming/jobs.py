@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pluvium.functions.calendar import hour_start
 from pluvium.operators import buckets, weather as wops
+from pluvium.operators.cities import attach_city_id
 from pluvium.plans.ingest import land, landed_table, read_landed
 from pluvium.runtime import broadcast_if_small, fresh_dir
 from pluvium.schema import ENRICHED_MEASURES
@@ -26,7 +27,7 @@ from pluvium.sources import tables
 from pluvium.streaming.state import BATCH, latest_per_key, read_batches, write_batch
 
 STORED_SCHEMA = (
-    "city_id bigint, bucket timestamp_ntz, row_hash bigint, ts timestamp_ntz, value double, lat double, lon double, "
+    "municipio string, bucket timestamp_ntz, row_hash bigint, ts timestamp_ntz, value double, lat double, lon double, "
     "placed boolean, station string"
 )
 SERIES_SCHEMA = "city_id bigint, fecha_observacion timestamp_ntz, precipitacion double, latitud double, longitud double"
@@ -60,7 +61,12 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 class ReadingStore:
-    """The readings of every batch, matched to a city and typed, stored by bucket month."""
+    """The readings of every batch, typed and stored by bucket month.
+
+    A batch always delivers whole rows, so it is read once, to be stored.
+    Cities are matched when the stored rows are read: their spellings are then
+    found in one column.
+    """
 
     def __init__(self, spark: SparkSession, base: str, cities: DataFrame):
         self.spark = spark
@@ -69,7 +75,7 @@ class ReadingStore:
 
     def add(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
         """Store the batch's readings; return the months they fall on."""
-        rows = buckets.city_rows(batch, self.cities).withColumn("month", F.trunc("bucket", "month"))
+        rows = buckets.typed_rows(batch, "municipio").withColumn("month", F.trunc("bucket", "month"))
         write_batch(rows, self.path, batch_id, ["month"], gather=False)  # files arrive in time order: a task has few months
         return months_of(read_batches(self.spark, self.path, f"{STORED_SCHEMA}, month date"), batch_id)
 
@@ -80,7 +86,8 @@ class ReadingStore:
         sums the buckets. A repeat counts as its latest batch's.
         """
         stored = read_batches(self.spark, self.path, f"{STORED_SCHEMA}, month date").where(F.col("month").isin(months)).drop("month")
-        rows = buckets.distinct_rows(stored, ["city_id", "bucket"])
+        placed = attach_city_id(stored, self.cities).drop("municipio", "city_normalized")
+        rows = buckets.distinct_rows(placed, ["city_id", "bucket"])
         return buckets.bucket_city_readings(rows, having=F.max(BATCH) == batch_id)
 
 

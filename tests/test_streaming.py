@@ -1,7 +1,7 @@
 import os
 
 from pluvium.operators.buckets import clean_series
-from pluvium.streaming.jobs import stream_clean_readings, stream_hourly_rain_totals
+from pluvium.streaming.jobs import ReadingStore, stream_clean_readings, stream_hourly_rain_totals
 from pluvium.operators.buckets import hourly_rain
 from tests.compare import compare
 from tests.helpers import cities_frame, raw_frame, reading
@@ -42,3 +42,19 @@ def test_streams_store_typed_readings_and_no_raw_text(spark, scratch):
     stream_clean_readings(spark, landed_folder(spark, scratch), out=f"{scratch}/state")
     stored = spark.read.parquet(f"{scratch}/state/readings").columns
     assert "value" in stored and "nombreestacion" not in stored
+
+
+def test_a_batch_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(tables):
+        for table in tables:
+            read.add(table.num_rows)
+            yield table
+
+    raw = raw_frame(spark, [reading("2024-01-01T00:00:00.000", "1.0"), reading("2024-01-01T00:10:00.000", "2.0", city="ELSEWHERE")])
+    store = ReadingStore(spark, scratch, cities_frame(spark))
+    months = store.add(raw.mapInArrow(count, raw.schema), 0)
+    changed = store.changed_buckets(0, months).collect()
+    assert [(r["city_id"], r["precipitacion"]) for r in changed] == [(1, 1.0)]
+    assert read.value == 2
