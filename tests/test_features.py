@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from pluvium.operators.features import apply_scaler, fit_scaler, row_ordinals, with_split
 from pluvium.operators.profile import calendar_table, describe
+from pluvium.plans import features
+from pluvium.schema import HOURLY_FEATURE_COLUMNS
 
 
 def test_calendar_and_cyclic_encodings(spark):
@@ -61,3 +63,14 @@ def test_row_ordinals_are_dense_in_key_then_time_order(spark):
     got = [(r["city_id"], r["hour"], r["ordinal"]) for r in row_ordinals(df).orderBy("ordinal").collect()]
     assert [g[2] for g in got] == list(range(len(rows)))
     assert [(g[0], g[1]) for g in got] == sorted((c, h) for c, h in rows)
+
+
+def test_exported_rows_are_numbered_without_a_join_by_hour(spark, monkeypatch):
+    hours = [(1, dt.datetime(2024, 1, 1, h), *[float(h)] * len(HOURLY_FEATURE_COLUMNS[2:])) for h in range(3)]
+    ddl = "city_id bigint, hour timestamp_ntz, " + ", ".join(f"{c} double" for c in HOURLY_FEATURE_COLUMNS[2:])
+    monkeypatch.setattr(features, "hourly_table", lambda spark, root: spark.createDataFrame(hours, ddl))
+    monkeypatch.setattr(features.export, "write_splits", lambda table, base: table)
+    table = features.write_training_splits(spark, "made up", out="made up")
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "hour#" in line]
+    assert [r["ordinal"] for r in table.orderBy("hour").collect()] == [0, 1, 2]
